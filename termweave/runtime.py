@@ -18,15 +18,17 @@ BROADCAST_MAX_ROWS = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, read from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for intermediate tables, read from the session.
+
+    ``spark.checkpoint.dir`` names it on a cluster. A session without one (a notebook, a
+    test) gets a folder inside its SQL warehouse, Spark's own location for stored tables,
+    which is also registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: intermediate tables need a folder shared by "
-            "all executors"
-        )
     return root.rstrip("/")
 
 
