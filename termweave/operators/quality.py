@@ -84,8 +84,8 @@ _TWO_DIGITS_SLASH = r"^([0-9]{2})/([0-9]{2})/[0-9]{4}$"
 
 
 def _ambiguous(c: Column) -> Column:
-    first = F.regexp_extract(c, _TWO_DIGITS_SLASH, 1).cast("int")
-    second = F.regexp_extract(c, _TWO_DIGITS_SLASH, 2).cast("int")
+    first = F.regexp_extract(c, _TWO_DIGITS_SLASH, 1).try_cast("int")
+    second = F.regexp_extract(c, _TWO_DIGITS_SLASH, 2).try_cast("int")
     return (
         c.rlike(_TWO_DIGITS_SLASH)
         & first.between(1, 12)

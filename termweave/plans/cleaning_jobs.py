@@ -151,3 +151,122 @@ def duplicate_dictionary_terms(spark: SparkSession, tables_dir: str) -> DataFram
 
 def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_product_ids(inputs.products(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what each cleaning job returns, over the raw tables.
+
+_W = "WITH " + inputs.CLEANED_TABLES_CTE
+
+CLEANED_ARTICLES_SQL = _W + "\nSELECT id, title, date, journal FROM cleaned_articles"
+
+CLEANED_TRIALS_SQL = _W + "\nSELECT id, scientific_title, date, journal, phase FROM cleaned_trials"
+
+DICTIONARY_SQL = "SELECT atccode, drug FROM drugs"
+
+CLEANED_JSON_ARTICLES_SQL = f"""
+SELECT id, title, {inputs.ARTICLE_DATE_SQL} AS date, journal FROM articles_json
+WHERE id IS NOT NULL AND title IS NOT NULL AND journal IS NOT NULL"""
+
+NORMALIZED_TRIAL_DATES_SQL = f"""
+SELECT raw, strftime({inputs.PARSED_DATE_SQL_TEMPLATE.format(c="raw")}, '%m/%d/%Y') AS normalized
+FROM (SELECT DISTINCT date AS raw FROM trials)"""
+
+DEFAULT_NORMALIZED_DATES_SQL = """
+SELECT raw, coalesce(strftime(coalesce(
+    CASE WHEN regexp_full_match(raw, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(raw, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(raw, '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(raw, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN try_strptime(raw, '%m-%d-%Y') END,
+    CASE WHEN regexp_full_match(raw, '[0-9]{1,2} [A-Za-z]+ [0-9]{4}') THEN try_strptime(raw, '%d %B %Y') END
+    ), '%m/%d/%Y'), '01/01/1900') AS normalized
+FROM (SELECT date AS raw FROM articles_csv UNION SELECT date FROM articles_json UNION SELECT date FROM trials)"""
+
+REWRITTEN_ISO_DATES_SQL = """
+SELECT raw, CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN strftime(try_strptime(raw, '%Y-%m-%d'), '%m/%d/%Y') ELSE raw END AS rewritten
+FROM (SELECT date AS raw FROM articles_csv UNION SELECT date FROM articles_json)"""
+
+FILLED_DATES_SQL = "SELECT id, title, coalesce(date, '01/01/1900') AS date, journal FROM articles_csv"
+
+COMPLETE_ARTICLES_SQL = """
+SELECT id, title, date, journal FROM articles_csv
+WHERE id IS NOT NULL AND title IS NOT NULL AND journal IS NOT NULL"""
+
+CONFORMED_TRIALS_SQL = f"""
+SELECT id, scientific_title, {inputs.NORMALIZED_DATE_SQL} AS date, journal, phase,
+       CAST(NULL AS VARCHAR) AS title
+FROM trials"""
+
+NORMALIZED_TRIALS_SQL = f"SELECT id, scientific_title, {inputs.NORMALIZED_DATE_SQL} AS date, journal, phase FROM trials"
+
+TEXT_ID_PURCHASES_SQL = """
+SELECT date, CAST(order_id AS VARCHAR) AS order_id, CAST(client_id AS VARCHAR) AS client_id,
+       CAST(prod_id AS VARCHAR) AS prod_id, prod_price, prod_qty, ingested_at
+FROM purchases"""
+
+ALIGNED_PUBLICATIONS_SQL = _W + "\nSELECT title, journal, date, type FROM publications"
+
+ALIGNED_TRIALS_SQL = _W + "\nSELECT scientific_title AS title, journal, date, 'clinical' AS type FROM cleaned_trials"
+
+DISTINCT_ARTICLES_SQL = _W + "\nSELECT DISTINCT id, title, date, journal FROM cleaned_articles"
+
+JOURNAL_VARIANTS_SQL = """
+WITH j AS (
+    SELECT journal, lower(regexp_replace(journal, '^\\s+|\\s+$', '', 'g')) AS name
+    FROM (SELECT journal FROM articles_csv UNION ALL SELECT journal FROM articles_json
+          UNION ALL SELECT journal FROM trials)
+    WHERE journal IS NOT NULL
+)
+SELECT name, list_sort(list(DISTINCT journal)) AS spellings, count(*) AS n_rows
+FROM j GROUP BY name HAVING count(DISTINCT journal) >= 2"""
+
+DUPLICATE_TRIALS_SQL = _W + """
+SELECT scientific_title, date, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       count(*) FILTER (WHERE id IS NULL) AS n_null_id,
+       count(*) FILTER (WHERE journal IS NULL) AS n_null_journal
+FROM cleaned_trials
+WHERE scientific_title IS NOT NULL AND NOT regexp_full_match(scientific_title, '\\s*')
+GROUP BY scientific_title, date HAVING count(*) >= 2"""
+
+QUARANTINED_ARTICLES_SQL = """
+SELECT source, id, title, date, journal,
+       CASE WHEN id IS NULL THEN 'null id' WHEN title IS NULL THEN 'null title' ELSE 'null journal' END AS reason
+FROM (SELECT 'articles_csv' AS source, * FROM articles_csv
+      UNION ALL SELECT 'articles_json' AS source, * FROM articles_json)
+WHERE id IS NULL OR title IS NULL OR journal IS NULL"""
+
+DATE_QUALITY_SQL = f"""
+WITH d AS (
+    SELECT 'articles_csv' AS source, date FROM articles_csv
+    UNION ALL SELECT 'articles_json', date FROM articles_json
+    UNION ALL SELECT 'trials', date FROM trials
+), c AS (
+    SELECT source, date,
+           date IS NOT NULL AND regexp_full_match(date, '\\s*') AS blank,
+           {inputs.PARSED_DATE_SQL_TEMPLATE.format(c="date")} IS NOT NULL AS parsed,
+           regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+               AND try_strptime(date, '%Y-%m-%d') IS NULL AS iso_invalid,
+           regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+               AND TRY_CAST(substr(date, 1, 2) AS INTEGER) BETWEEN 1 AND 12
+               AND TRY_CAST(substr(date, 4, 2) AS INTEGER) BETWEEN 1 AND 12
+               AND substr(date, 1, 2) <> substr(date, 4, 2) AS ambiguous
+    FROM d
+)
+SELECT source, count(*) AS n_rows,
+       count(*) FILTER (WHERE date IS NULL) AS n_null,
+       count(*) FILTER (WHERE blank) AS n_blank,
+       count(*) FILTER (WHERE date IS NOT NULL AND NOT blank AND parsed) AS n_parsed,
+       count(*) FILTER (WHERE date IS NOT NULL AND NOT blank AND NOT parsed) AS n_failed,
+       count(*) FILTER (WHERE iso_invalid) AS n_iso_invalid,
+       count(*) FILTER (WHERE ambiguous) AS n_ambiguous
+FROM c GROUP BY source"""
+
+DUPLICATE_TERMS_SQL = """
+SELECT lower(drug) AS drug, count(*) AS n_rows,
+       coalesce(list_sort(list(DISTINCT atccode) FILTER (WHERE atccode IS NOT NULL)), []) AS atccodes
+FROM drugs WHERE drug IS NOT NULL GROUP BY lower(drug) HAVING count(*) > 1"""
+
+DUPLICATE_PRODUCT_IDS_SQL = """
+SELECT product_id, count(*) AS n_rows,
+       coalesce(list_sort(list(DISTINCT product_type) FILTER (WHERE product_type IS NOT NULL)), []) AS types
+FROM product_nomenclature GROUP BY product_id HAVING count(*) > 1"""

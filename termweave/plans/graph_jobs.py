@@ -286,3 +286,127 @@ def drug_pairs_same_title(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("drug_a", "drug_b")
         .agg(F.count(F.lit(1)).alias("n_publications"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what each graph job returns, over the raw tables.
+
+_W = "WITH " + inputs.EDGES_CTE
+
+# The default anchor: among drugs with at least 3 article edges, the fewest, ties to the smallest name.
+_ANCHOR_CTE = """,
+anchor AS (
+    SELECT drug AS a FROM edges WHERE type = 'pubmed'
+    GROUP BY drug HAVING count(*) >= 3 ORDER BY count(*), drug LIMIT 1
+)"""
+
+_MENTIONS_LIST = """list(struct_pack(journal := journal, date := date, type := type, title := title)
+         ORDER BY journal NULLS FIRST, date NULLS FIRST, type NULLS FIRST, title NULLS FIRST)"""
+
+MENTION_EDGES_SQL = _W + "\nSELECT drug, journal, date, type, title FROM edges"
+
+ARTICLE_EDGES_SQL = _W + "\nSELECT drug, journal, date, type, title FROM edges WHERE type = 'pubmed'"
+
+MENTION_GRAPH_SQL = _W + f"\nSELECT drug, {_MENTIONS_LIST} AS mentions FROM edges GROUP BY drug"
+
+ARTICLE_MENTION_GRAPH_SQL = (
+    _W + f"\nSELECT drug, {_MENTIONS_LIST} AS mentions FROM edges WHERE type = 'pubmed' GROUP BY drug"
+)
+
+TOP_JOURNAL_SQL = _W + """
+SELECT journal AS journal_with_most_drugs FROM edges GROUP BY journal
+ORDER BY count(DISTINCT drug) DESC, journal ASC NULLS LAST LIMIT 1"""
+
+DISTINCT_DRUGS_PER_JOURNAL_SQL = _W + "\nSELECT journal, count(DISTINCT drug) AS n_drugs FROM edges GROUP BY journal"
+
+TOP_10_JOURNALS_SQL = _W + """
+SELECT journal, count(DISTINCT drug) AS n_drugs FROM edges GROUP BY journal
+ORDER BY n_drugs DESC, journal ASC NULLS LAST LIMIT 10"""
+
+JOURNAL_RANKING_SQL = _W + """,
+counts AS (SELECT journal, count(DISTINCT drug) AS n_drugs FROM edges GROUP BY journal)
+SELECT journal, n_drugs, CAST(rank() OVER (ORDER BY n_drugs DESC) AS INTEGER) AS rank FROM counts"""
+
+DISTINCT_DRUGS_SQL = _W + "\nSELECT DISTINCT drug FROM edges"
+
+ARTICLE_EDGES_BUT_ANCHOR_SQL = _W + _ANCHOR_CTE + """
+SELECT drug, journal, date, type, title FROM edges
+WHERE type = 'pubmed' AND drug <> (SELECT a FROM anchor)"""
+
+_ANCHOR_JOURNAL_EDGES = """
+SELECT drug, journal, date, type, title FROM edges
+WHERE type = 'pubmed' AND journal IN (
+    SELECT journal FROM edges
+    WHERE type = 'pubmed' AND drug = (SELECT a FROM anchor) AND journal IS NOT NULL)"""
+
+ANCHOR_JOURNAL_EDGES_SQL = _W + _ANCHOR_CTE + _ANCHOR_JOURNAL_EDGES
+
+CO_MENTIONED_DRUGS_SQL = _W + _ANCHOR_CTE + f""",
+shared AS ({_ANCHOR_JOURNAL_EDGES})
+SELECT DISTINCT drug AS drugs_in_same_journals FROM shared WHERE drug <> (SELECT a FROM anchor)"""
+
+STRICT_CO_MENTIONED_DRUGS_SQL = _W + _ANCHOR_CTE + f""",
+shared AS ({_ANCHOR_JOURNAL_EDGES})
+SELECT DISTINCT drug AS drugs_in_same_journals FROM shared
+WHERE drug <> (SELECT a FROM anchor)
+  AND drug NOT IN (SELECT drug FROM edges WHERE type = 'clinical')"""
+
+DRUG_MENTION_COUNTS_SQL = _W + """
+SELECT drug,
+       count(*) FILTER (WHERE type = 'pubmed') AS n_pubmed,
+       count(*) FILTER (WHERE type = 'clinical') AS n_clinical,
+       count(DISTINCT journal) AS n_journals
+FROM edges GROUP BY drug"""
+
+DRUG_PAIR_SHARED_JOURNALS_SQL = _W + """,
+links AS (SELECT DISTINCT drug, journal FROM edges WHERE journal IS NOT NULL),
+degree AS (SELECT drug, count(*) AS n FROM links GROUP BY drug)
+SELECT a.drug AS drug_a, b.drug AS drug_b, count(*) AS n_shared,
+       CAST(count(*) AS DOUBLE) / (da.n + db.n - count(*)) AS jaccard
+FROM links a JOIN links b ON a.journal = b.journal AND a.drug < b.drug
+JOIN degree da ON da.drug = a.drug JOIN degree db ON db.drug = b.drug
+GROUP BY a.drug, b.drug, da.n, db.n"""
+
+_NUMBERED_EDGES_CTE = """,
+numbered AS (SELECT row_number() OVER () AS pub_id, * FROM publications),
+pub_edges AS (
+    SELECT p.pub_id, p.type, t.term AS drug
+    FROM numbered p JOIN terms t ON contains(lower(p.title), t.term)
+    WHERE p.title IS NOT NULL
+)"""
+
+DRUG_PAIRS_SAME_TITLE_SQL = "WITH " + inputs.CLEANED_TABLES_CTE + _NUMBERED_EDGES_CTE + """,
+per_pub AS (SELECT DISTINCT pub_id, drug FROM pub_edges)
+SELECT a.drug AS drug_a, b.drug AS drug_b, count(*) AS n_publications
+FROM per_pub a JOIN per_pub b ON a.pub_id = b.pub_id AND a.drug < b.drug
+GROUP BY a.drug, b.drug"""
+
+MENTION_COVERAGE_SQL = "WITH " + inputs.CLEANED_TABLES_CTE + _NUMBERED_EDGES_CTE + """
+SELECT n.type, count(*) AS n_publications,
+       (SELECT count(DISTINCT pub_id) FROM pub_edges e WHERE e.type = n.type) AS n_with_mention,
+       (SELECT count(*) FROM pub_edges e WHERE e.type = n.type) AS n_edges
+FROM numbered n GROUP BY n.type"""
+
+UNMATCHED_TERMS_SQL = _W + """
+SELECT atccode, drug FROM drugs
+WHERE drug IS NOT NULL AND lower(drug) NOT IN (SELECT drug FROM edges)"""
+
+_USABLE_DATES_CTE = """,
+usable AS (
+    SELECT drug, journal,
+           CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS day
+    FROM edges
+    WHERE regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND date <> '01/01/1900'
+      AND try_strptime(date, '%m/%d/%Y') IS NOT NULL
+)"""
+
+FIRST_MENTION_PER_DRUG_SQL = _W + _USABLE_DATES_CTE + """,
+firsts AS (SELECT drug, min(day) AS first_date FROM usable GROUP BY drug)
+SELECT f.drug, f.first_date, min(u.journal) AS journal, count(*) AS n_on_first_date
+FROM firsts f JOIN usable u ON u.drug = f.drug AND u.day = f.first_date
+GROUP BY f.drug, f.first_date"""
+
+DRUG_MENTIONS_PER_YEAR_SQL = _W + _USABLE_DATES_CTE + """,
+yearly AS (SELECT drug, CAST(year(day) AS INTEGER) AS year, count(*) AS n_mentions FROM usable GROUP BY ALL)
+SELECT y.drug, y.year, y.n_mentions, coalesce(p.n_mentions, 0) AS prev_year
+FROM yearly y LEFT JOIN yearly p ON p.drug = y.drug AND p.year = y.year - 1"""
