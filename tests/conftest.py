@@ -9,8 +9,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from the repository, as a cluster would from an install.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p
+    )
     checkpoints = tempfile.mkdtemp(prefix="run-")
     session = (
         SparkSession.builder.master("local[8]")
