@@ -66,19 +66,24 @@ def build_mention_edges(spark: SparkSession, tables_dir: str, strategy: str = "q
 
 
 def mention_edges_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Build and store the flat mention table; returns the stored table."""
-    return write_table(build_mention_edges(spark, tables_dir), out or runtime.scratch_path(spark, "edges"))
+    """Build and store the flat mention table; returns the stored table.
+
+    The stored table becomes the one later graph questions on ``tables_dir`` read in this
+    session, so the matching runs once.
+    """
+    path = out or runtime.scratch_path(spark, "edges")
+    stored = write_table(build_mention_edges(spark, tables_dir), path)
+    with _stored_edges_lock:
+        _stored_edges[(spark.sparkContext.applicationId, tables_dir)] = path
+    return stored
 
 
 def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored edge table of ``tables_dir``, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, tables_dir)
     with _stored_edges_lock:
-        path = _stored_edges.get(key)
-        if path is None:
-            path = runtime.scratch_path(spark, "edges")
-            mention_edges_job(spark, tables_dir, path)
-            _stored_edges[key] = path
+        path = _stored_edges.get((spark.sparkContext.applicationId, tables_dir))
+    if path is None:
+        return mention_edges_job(spark, tables_dir)
     return spark.read.parquet(path)
 
 
