@@ -9,6 +9,7 @@ question reads that stored table instead of re-running the matching.
 from __future__ import annotations
 
 import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from termweave import runtime, schemas
 from termweave.operators import cleaning, graph, journals, matching
 from termweave.plans import inputs
-from termweave.sources import graph_json
+from termweave.sources import graph_json, text_files
 
 _stored_edges: dict[tuple[str, str], str] = {}
 _stored_edges_lock = threading.Lock()
@@ -250,6 +251,94 @@ def read_partitioned_edges(spark: SparkSession, path: str, dates: list[str] | No
     return stored.select("drug", "journal", "date", "type", "title")
 
 
+# ---------------------------------------------------------------- the whole graph job
+
+
+@dataclass(frozen=True)
+class GraphJobResult:
+    """What the graph job produced: the stored graph and both answers, all read from storage."""
+
+    edges: DataFrame
+    graph: DataFrame
+    top_journal: DataFrame
+    co_mentioned_drugs: DataFrame
+    anchor: str | None
+
+
+def run_graph_job(
+    spark: SparkSession,
+    drugs: DataFrame,
+    articles_csv: DataFrame,
+    articles_json: DataFrame,
+    trials: DataFrame,
+    out: str,
+    anchor: str | None = None,
+) -> GraphJobResult:
+    """Clean the four raw tables, link terms to titles once, write the graph, answer both questions.
+
+    Under ``out``: ``edges`` (Parquet), ``graph`` (JSON Lines, null fields kept) and
+    ``answers/top_journal`` and ``answers/co_mentioned_drugs`` (JSON). Every folder is
+    replaced on rerun. The article feeds are united by column name.
+    """
+    articles = inputs.cleaned_articles(articles_csv, articles_json)
+    publications = inputs.aligned_publications(articles, cleaning.clean_trials(trials))
+    edges = write_table(
+        matching.mention_edges(publications, cleaning.clean_drugs(drugs)), f"{out}/edges"
+    )
+    graph_json.write_graph_json(graph.mention_graph(edges), f"{out}/graph")
+    anchor = resolve_anchor(edges, anchor)
+    top = journals.top_journal(edges)
+    co = journals.co_mentioned_drugs(edges, anchor) if anchor is not None else edges.limit(0).select(
+        F.col("drug").alias("drugs_in_same_journals")
+    )
+    top.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/answers/top_journal")
+    co.write.mode("overwrite").json(f"{out}/answers/co_mentioned_drugs")
+    return GraphJobResult(
+        edges=edges,
+        graph=graph_json.read_graph_json(spark, f"{out}/graph"),
+        top_journal=spark.read.schema("journal_with_most_drugs STRING").json(f"{out}/answers/top_journal"),
+        co_mentioned_drugs=spark.read.schema("drugs_in_same_journals STRING").json(
+            f"{out}/answers/co_mentioned_drugs"
+        ),
+        anchor=anchor,
+    )
+
+
+def graph_job_from_text_files(
+    spark: SparkSession,
+    drugs_csv: str,
+    articles_csv: str,
+    articles_json: str,
+    trials_csv: str,
+    out: str,
+    anchor: str | None = None,
+) -> GraphJobResult:
+    """:func:`run_graph_job` over delivered files: CSV dictionary, CSV and JSON-array articles, CSV trials."""
+    return run_graph_job(
+        spark,
+        text_files.read_csv_text(spark, drugs_csv, schemas.DRUGS.fieldNames()),
+        text_files.read_csv_text(spark, articles_csv, schemas.ARTICLES.fieldNames()),
+        text_files.read_json_arrays(spark, articles_json, schemas.ARTICLES),
+        text_files.read_csv_text(spark, trials_csv, inputs.TRIALS_RAW.fieldNames()),
+        out,
+        anchor,
+    )
+
+
+def files_to_graph(spark: SparkSession, tables_dir: str, out: str | None = None, anchor: str | None = None) -> DataFrame:
+    """The whole graph job over the stored raw tables, read under all-text schemas; returns the written graph."""
+    result = run_graph_job(
+        spark,
+        inputs.drugs(spark, tables_dir),
+        inputs.articles_csv(spark, tables_dir),
+        inputs.articles_json(spark, tables_dir),
+        inputs.trials(spark, tables_dir),
+        out or runtime.scratch_path(spark, "graph_job"),
+        anchor,
+    )
+    return result.graph
+
+
 # ---------------------------------------------------------------- per-publication questions
 
 

@@ -13,6 +13,7 @@ from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 CASES = {
     "mention_edges_job": (G.mention_edges_job, G.MENTION_EDGES_SQL, False),
     "mention_graph": (G.mention_graph, G.MENTION_GRAPH_SQL, False),
+    "files_to_graph": (G.files_to_graph, G.MENTION_GRAPH_SQL, False),
     "mention_join": (G.mention_join, G.ARTICLE_EDGES_SQL, False),
     "collect_mentions": (G.collect_mentions, G.ARTICLE_MENTION_GRAPH_SQL, False),
     "flatten_mentions": (G.flatten_mentions, G.MENTION_EDGES_SQL, False),
