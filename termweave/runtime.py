@@ -59,6 +59,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already arrives in many splits and is returned untouched, so no shuffle is added at scale;
     a small input stored as one unsplittable file is spread so its work runs in parallel.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
