@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from termweave.plans import cleaning_jobs as C
@@ -76,16 +78,17 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duckdb_over(sf001)
+# sf0.01, and a small copy of the tables with extra nulls, repeated rows and repeated keys
+FOLDERS = ("sf0.01", "odd")
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf001, con):
+def test_matches_reference_sql(name, folder, spark, data_root):
+    tables = os.path.join(data_root, folder)
     job, sql, ordered = CASES[name]
-    got = spark_rows(job(spark, sf001))
-    want = sql_rows(con, sql)
+    got = spark_rows(job(spark, tables))
+    want = sql_rows(duckdb_over(tables), sql)
     assert got, f"{name} returned no rows, which checks nothing"
     problem = diff(got, want, ordered)
     assert not problem, f"{name}: {problem}"
