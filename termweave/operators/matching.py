@@ -15,9 +15,10 @@ Spark has no index for ``contains``, so two plans are offered:
     title into its distinct ``q``-grams, equi-join on the gram and confirm with ``contains``.
     A title position where the term starts has exactly the term's first gram, so no match is
     lost, and distinct grams give each pair once. Terms shorter than ``q`` (the empty term
-    matches every title) go through the nested loop; both branches read the same spread
-    input, whose exchange Spark reuses. Cost: one hash probe per title character instead of
-    one ``contains`` per term.
+    matches every title) are few; each title is tested against them inline and yields each
+    one it contains as an extra key, which can only join that term since every gram has
+    exactly ``q`` characters. One scan, one join. Cost: one hash probe per title character
+    instead of one ``contains`` per term.
 
 Both plans broadcast the term side only after checking its row count; a larger dictionary
 falls back to a shuffle join on the gram, where AQE splits skewed grams.
@@ -59,16 +60,34 @@ def _nested_matches(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+# Above this many distinct terms shorter than q, they are matched by a nested-loop join
+# instead of an inline array test.
+MAX_INLINE_SHORT_TERMS = 2_000
+
+
 def _qgram_matches(docs: DataFrame, terms: DataFrame, q: int) -> DataFrame:
-    long_terms = terms.where(F.length("term") >= q).withColumn("_gram", F.substring("term", 1, q))
-    short_terms = terms.where(F.length("term") < q)
-    exploded = docs.select("*", F.explode(title_grams(F.col("_title_lc"), q)).alias("_gram"))
-    long_matches = (
-        exploded.join(runtime.broadcast_if_small(long_terms), "_gram", "inner")
-        .where(F.col("_title_lc").contains(F.col("term")))
+    # Terms shorter than q: few (bounded by the dictionary), collected as literals so every
+    # title is tested against them in the same pass that yields its grams.
+    short = [r[0] for r in terms.where(F.length("term") < q).select("term").limit(MAX_INLINE_SHORT_TERMS + 1).collect()]
+    if len(short) > MAX_INLINE_SHORT_TERMS:
+        long_only = _qgram_matches(docs, terms.where(F.length("term") >= q), q)
+        return long_only.unionByName(_nested_matches(docs, terms.where(F.length("term") < q)))
+    title = F.col("_title_lc")
+    keys = title_grams(title, q)
+    if short:
+        found = F.filter(F.array(*[F.lit(t) for t in short]), lambda t: title.contains(t))
+        keys = F.concat(keys, found)
+    keyed = terms.select(
+        "term",
+        "copies",
+        F.when(F.length("term") >= q, F.substring("term", 1, q)).otherwise(F.col("term")).alias("_gram"),
+    )
+    exploded = docs.select("*", F.explode(keys).alias("_gram"))
+    return (
+        exploded.join(runtime.broadcast_if_small(keyed), "_gram", "inner")
+        .where(title.contains(F.col("term")))
         .drop("_gram")
     )
-    return long_matches.unionByName(_nested_matches(docs, short_terms))
 
 
 def match_terms(
