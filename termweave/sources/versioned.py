@@ -21,6 +21,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Last committed version as this writer knows it; read from the log on first use.
+        self._last: int | None = None
 
     @property
     def _log(self) -> str:
@@ -31,6 +33,11 @@ class VersionedTable:
 
     def last_version(self) -> int:
         """Highest committed version, or -1 when nothing is committed yet."""
+        if self._last is None:
+            self._last = self._read_last_version()
+        return self._last
+
+    def _read_last_version(self) -> int:
         try:
             row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).agg(F.max("version")).first()
         except Exception as err:  # no commit log yet
@@ -50,6 +57,7 @@ class VersionedTable:
         """Write ``df`` as ``version`` and then record it in the commit log."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
         self.spark.createDataFrame([(version,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._last = version
 
     def apply(self, version: int, merge) -> bool:
         """Commit ``merge(current)`` as ``version`` unless it is already committed; True if applied."""
