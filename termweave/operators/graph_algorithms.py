@@ -54,6 +54,8 @@ def drug_journal_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_RO
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         "drug", F.col("label").alias("component"), "size"
