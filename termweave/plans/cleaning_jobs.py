@@ -153,7 +153,7 @@ def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_product_ids(inputs.products(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of what each cleaning job returns, over the raw tables.
 
 _W = "WITH " + inputs.CLEANED_TABLES_CTE

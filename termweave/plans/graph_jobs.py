@@ -24,27 +24,35 @@ _stored_edges: dict[tuple[str, str], str] = {}
 _stored_edges_lock = threading.Lock()
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path``, replacing it, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+def save_mode(replace: bool) -> str:
+    """``overwrite`` only when the caller asks to replace what is at the path; otherwise fail if it exists."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return the stored table.
+
+    An existing table at ``path`` is replaced only with ``replace=True``.
+    """
+    df.write.mode(save_mode(replace)).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 # ---------------------------------------------------------------- cleaned inputs
 
 
-def clean_articles_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def clean_articles_job(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Clean both article feeds, unite them by name and store the article table."""
     articles = inputs.cleaned_articles(
         inputs.articles_csv(spark, tables_dir), inputs.articles_json(spark, tables_dir)
     )
-    return write_table(articles, out or runtime.scratch_path(spark, "articles"))
+    return write_table(articles, out or runtime.scratch_path(spark, "articles"), replace)
 
 
-def clean_trials_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def clean_trials_job(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Normalise the trial export's names and dates and store the cleaned trial table."""
     cleaned = cleaning.clean_trials(inputs.trials(spark, tables_dir))
-    return write_table(cleaned, out or runtime.scratch_path(spark, "trials"))
+    return write_table(cleaned, out or runtime.scratch_path(spark, "trials"), replace)
 
 
 def cleaned_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +74,14 @@ def build_mention_edges(spark: SparkSession, tables_dir: str, strategy: str = "q
     )
 
 
-def mention_edges_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def mention_edges_job(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Build and store the flat mention table; returns the stored table.
 
     The stored table becomes the one later graph questions on ``tables_dir`` read in this
     session, so the matching runs once.
     """
     path = out or runtime.scratch_path(spark, "edges")
-    stored = write_table(build_mention_edges(spark, tables_dir), path)
+    stored = write_table(build_mention_edges(spark, tables_dir), path, replace)
     with _stored_edges_lock:
         _stored_edges[(spark.sparkContext.applicationId, tables_dir)] = path
     return stored
@@ -123,11 +131,19 @@ def graph_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_json.graph_from_json(graph_to_json(spark, tables_dir))
 
 
-def sink_graph_json(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the graph as JSON Lines (replacing the folder) and read it back under the graph schema."""
-    path = out or runtime.scratch_path(spark, "graph")
-    graph_json.write_graph_json(mention_graph(spark, tables_dir), path)
-    return graph_json.read_graph_json(spark, path)
+def sink_graph_json(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Write the graph as JSON Lines and read it back under the graph schema.
+
+    Without ``out`` the graph goes to a fresh folder, written twice: the second write
+    replaces the first, as a rerun of an export does, and the read shows no row twice.
+    """
+    graph = mention_graph(spark, tables_dir)
+    if out is None:
+        out = runtime.scratch_path(spark, "graph")
+        graph_json.write_graph_json(graph, out)
+        replace = True
+    graph_json.write_graph_json(graph, out, replace)
+    return graph_json.read_graph_json(spark, out)
 
 
 # ---------------------------------------------------------------- questions
@@ -145,11 +161,11 @@ def top_k_groups(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     return journals.top_k_groups(journals.count_distinct_per_journal(stored_edges(spark, tables_dir)), k)
 
 
-def journal_ranking_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Rank every journal by distinct drugs and store the ranking as a JSON folder."""
+def journal_ranking_job(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Rank every journal by distinct drugs and store the ranking as a JSON folder (``replace`` to rerun into it)."""
     path = out or runtime.scratch_path(spark, "journal_ranking")
     ranking = journals.journal_ranking(stored_edges(spark, tables_dir))
-    ranking.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    ranking.write.mode(save_mode(replace)).option("ignoreNullFields", "false").json(path)
     return spark.read.schema("journal STRING, n_drugs BIGINT, rank INT").json(path)
 
 
@@ -219,10 +235,10 @@ def date_partition_key(date: F.Column | str = "date") -> F.Column:
     return F.when(c == F.lit(""), F.lit(EMPTY_DATE_PARTITION)).otherwise(c)
 
 
-def partitioned_edge_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def partitioned_edge_table(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store the edges partitioned by date, sorted within files by drug then journal.
 
-    The original ``date`` text stays inside the files, so every value round-trips unchanged,
+    The ``date`` text as stored in the edges stays inside the files, so every value round-trips unchanged,
     while the partition key (``date_part``) keeps null and empty dates in partitions of their
     own. Range partitioning on (key, drug, journal) samples the data first, so one very
     common date is split over several balanced tasks instead of one.
@@ -232,7 +248,7 @@ def partitioned_edge_table(spark: SparkSession, tables_dir: str, out: str | None
     (
         edges.repartitionByRange("date_part", "drug", "journal")
         .sortWithinPartitions("date_part", "drug", "journal")
-        .write.mode("overwrite")
+        .write.mode(save_mode(replace))
         .partitionBy("date_part")
         .parquet(path)
     )
@@ -273,26 +289,27 @@ def run_graph_job(
     trials: DataFrame,
     out: str,
     anchor: str | None = None,
+    replace: bool = False,
 ) -> GraphJobResult:
     """Clean the four raw tables, link terms to titles once, write the graph, answer both questions.
 
     Under ``out``: ``edges`` (Parquet), ``graph`` (JSON Lines, null fields kept) and
-    ``answers/top_journal`` and ``answers/co_mentioned_drugs`` (JSON). Every folder is
-    replaced on rerun. The article feeds are united by column name.
+    ``answers/top_journal`` and ``answers/co_mentioned_drugs`` (JSON). A rerun with
+    ``replace=True`` replaces every folder. The article feeds are united by column name.
     """
     articles = inputs.cleaned_articles(articles_csv, articles_json)
     publications = inputs.aligned_publications(articles, cleaning.clean_trials(trials))
     edges = write_table(
-        matching.mention_edges(publications, cleaning.clean_drugs(drugs)), f"{out}/edges"
+        matching.mention_edges(publications, cleaning.clean_drugs(drugs)), f"{out}/edges", replace
     )
-    graph_json.write_graph_json(graph.mention_graph(edges), f"{out}/graph")
+    graph_json.write_graph_json(graph.mention_graph(edges), f"{out}/graph", replace)
     anchor = resolve_anchor(edges, anchor)
     top = journals.top_journal(edges)
     co = journals.co_mentioned_drugs(edges, anchor) if anchor is not None else edges.limit(0).select(
         F.col("drug").alias("drugs_in_same_journals")
     )
-    top.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/answers/top_journal")
-    co.write.mode("overwrite").json(f"{out}/answers/co_mentioned_drugs")
+    top.write.mode(save_mode(replace)).option("ignoreNullFields", "false").json(f"{out}/answers/top_journal")
+    co.write.mode(save_mode(replace)).json(f"{out}/answers/co_mentioned_drugs")
     return GraphJobResult(
         edges=edges,
         graph=graph_json.read_graph_json(spark, f"{out}/graph"),
@@ -312,6 +329,7 @@ def graph_job_from_text_files(
     trials_csv: str,
     out: str,
     anchor: str | None = None,
+    replace: bool = False,
 ) -> GraphJobResult:
     """:func:`run_graph_job` over delivered files: CSV dictionary, CSV and JSON-array articles, CSV trials."""
     return run_graph_job(
@@ -322,6 +340,7 @@ def graph_job_from_text_files(
         text_files.read_csv_text(spark, trials_csv, inputs.TRIALS_RAW.fieldNames()),
         out,
         anchor,
+        replace,
     )
 
 
@@ -382,7 +401,7 @@ def drug_pairs_same_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of what each graph job returns, over the raw tables.
 
 _W = "WITH " + inputs.EDGES_CTE

@@ -54,7 +54,7 @@ def aligned_publications(articles: DataFrame, cleaned_trials: DataFrame) -> Data
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB SQL stating the same cleaning rules over the raw tables (views named after them).
 # Query constants in the job modules build on these common table expressions.
 

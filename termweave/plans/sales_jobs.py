@@ -86,7 +86,7 @@ def daily_revenue_forecast(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of what each sales job returns, over the raw tables.
 
 _LINES_2019 = """

@@ -27,11 +27,15 @@ def graph_from_json(texts: DataFrame, column: str = "json") -> DataFrame:
     return parsed.select("g.drug", "g.mentions")
 
 
-def write_graph_json(graph: DataFrame, path: str) -> None:
-    """Write the graph as a JSON Lines folder, replacing the folder, null fields kept."""
+def write_graph_json(graph: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the graph as a JSON Lines folder, null fields kept.
+
+    With ``replace=True`` an existing folder is replaced, not added to; otherwise an existing
+    folder makes the write fail.
+    """
     (
         graph.select("drug", "mentions")
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .option("ignoreNullFields", "false")
         .json(path)
     )

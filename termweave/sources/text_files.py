@@ -81,10 +81,13 @@ def read_json_arrays(
     return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(paths)
 
 
-def write_csv_text(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, every value quoted, inner quotes doubled, replacing ``path``."""
+def write_csv_text(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as CSV with a header, every value quoted, inner quotes doubled.
+
+    An existing folder at ``path`` is replaced only with ``replace=True``.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("overwrite" if replace else "errorifexists")
         .options(**CSV_OPTIONS)
         .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)

@@ -1,19 +1,24 @@
 """A table stored as immutable versions with a commit log, for idempotent merges.
 
-Each version is a complete copy of the table in its own folder. A version counts only once
-its number is appended to the commit log, so a writer that dies half-way leaves the previous
-version current, and rewriting a version that was never committed is harmless. Merge jobs
-use the micro-batch or arrival-batch id as the version number and skip any batch whose
-version is already committed: replaying a batch after a failure never applies it twice.
+Each version is a complete copy of the table in a folder of its own, named uniquely for the
+attempt that wrote it; nothing is ever overwritten or deleted. A version counts only once
+its number and folder are appended to the commit log, so a writer that dies half-way leaves
+the previous version current, and a retry writes a fresh folder. Merge jobs use the
+micro-batch or arrival-batch id as the version number and skip any batch whose version is
+already committed: replaying a batch after a failure never applies it twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+_LOG_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType(), False), T.StructField("path", T.StringType(), False)]
+)
 
 
 class VersionedTable:
@@ -21,43 +26,48 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        # Last committed version as this writer knows it; read from the log on first use.
-        self._last: int | None = None
+        # Last committed (version, folder) as this writer knows it; read from the log on first use.
+        self._last: tuple[int, str | None] | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:012d}"
+    def _new_version_path(self, version: int) -> str:
+        return f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
 
-    def last_version(self) -> int:
-        """Highest committed version, or -1 when nothing is committed yet."""
+    def _committed(self) -> tuple[int, str | None]:
         if self._last is None:
-            self._last = self._read_last_version()
+            self._last = self._read_last_commit()
         return self._last
 
-    def _read_last_version(self) -> int:
+    def last_version(self) -> int:
+        """Highest committed version, or -1 when nothing is committed yet."""
+        return self._committed()[0]
+
+    def _read_last_commit(self) -> tuple[int, str | None]:
         try:
-            row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).agg(F.max("version")).first()
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
+            row = log.orderBy(F.col("version").desc()).select("version", "path").first()
         except Exception as err:  # no commit log yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return -1
+                return -1, None
             raise
-        return -1 if row is None or row[0] is None else int(row[0])
+        return (-1, None) if row is None else (int(row[0]), row[1])
 
     def current(self) -> DataFrame:
         """The committed table: the latest version, or an empty table of the declared schema."""
-        version = self.last_version()
+        version, path = self._committed()
         if version < 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and then record it in the commit log."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
-        self.spark.createDataFrame([(version,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        self._last = version
+        """Write ``df`` to a fresh folder and then record it in the commit log as ``version``."""
+        path = self._new_version_path(version)
+        df.select(*self.schema.fieldNames()).write.parquet(path)
+        self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._last = (version, path)
 
     def apply(self, version: int, merge) -> bool:
         """Commit ``merge(current)`` as ``version`` unless it is already committed; True if applied."""

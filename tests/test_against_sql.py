@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB at sf0.01."""
+"""Every job whose result is also stated in SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from termweave.plans import graph_jobs as G
 from termweave.plans import sales_jobs as S
 from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 
-# job, reference SQL, whether row order is part of the result
+# job, the same result in SQL, whether row order is part of the result
 CASES = {
     "mention_edges_job": (G.mention_edges_job, G.MENTION_EDGES_SQL, False),
     "mention_graph": (G.mention_graph, G.MENTION_GRAPH_SQL, False),
@@ -84,7 +84,7 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, folder, spark, data_root):
+def test_matches_sql(name, folder, spark, data_root):
     tables = os.path.join(data_root, folder)
     job, sql, ordered = CASES[name]
     got = spark_rows(job(spark, tables))

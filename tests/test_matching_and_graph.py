@@ -115,7 +115,9 @@ def test_graph_round_trips(spark, edges, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, g.collect()))
     out = str(tmp_path / "g")
     graph_json.write_graph_json(g, out)
-    graph_json.write_graph_json(g, out)  # a rerun replaces the folder
+    with pytest.raises(Exception):
+        graph_json.write_graph_json(g, out)  # an existing folder is kept unless replacing
+    graph_json.write_graph_json(g, out, replace=True)  # a rerun replaces the folder
     assert graph_json.read_graph_json(spark, out).count() == g.count()
 
 
