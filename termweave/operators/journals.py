@@ -2,6 +2,10 @@
 
 Journal names compare as exact text: case, spaces and escape text make different journals.
 A null journal forms its own group where a query groups by journal, and never joins.
+
+Small sides derived from the edges (anchor journals, rank histograms, degrees, salt counts)
+carry no broadcast hint: adaptive execution measures them once materialised and broadcasts
+them only when they are under its threshold, without computing them twice.
 """
 
 from __future__ import annotations
@@ -9,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave import runtime
 from termweave.functions import dates
 from termweave.schemas import ARTICLE_TYPE, TRIAL_TYPE
 
@@ -54,7 +57,7 @@ def journal_ranking(edges: DataFrame) -> DataFrame:
         "n_drugs",
         (F.sum("_journals").over(larger) - F.col("_journals") + F.lit(1)).cast("int").alias("rank"),
     )
-    return counts.join(runtime.broadcast_if_small(ranks), "n_drugs").select(
+    return counts.join(ranks, "n_drugs").select(
         "journal", "n_drugs", "rank"
     )
 
@@ -106,7 +109,7 @@ def journal_self_join(edges: DataFrame, anchor: str, source_type: str = ARTICLE_
     multiplied by the anchor's edge count; the anchor's own edges are included.
     """
     left = edges.where(F.col("type") == F.lit(source_type))
-    right = runtime.broadcast_if_small(anchor_journals(edges, anchor, source_type))
+    right = anchor_journals(edges, anchor, source_type)
     return left.join(right, "journal", "left_semi").select("drug", "journal", "date", "type", "title")
 
 
@@ -130,9 +133,7 @@ def strict_co_mentioned_drugs(edges: DataFrame, anchor: str) -> DataFrame:
         .select(F.col("drug").alias("drugs_in_same_journals"))
         .distinct()
     )
-    return co_mentioned_drugs(edges, anchor).join(
-        runtime.broadcast_if_small(with_trials), "drugs_in_same_journals", "left_anti"
-    )
+    return co_mentioned_drugs(edges, anchor).join(with_trials, "drugs_in_same_journals", "left_anti")
 
 
 def drug_mention_counts(edges: DataFrame) -> DataFrame:
@@ -164,12 +165,11 @@ def drug_pair_shared_journals(edges: DataFrame, chunk: int = PAIR_CHUNK) -> Data
     ids = names.select("drug").distinct().select(
         "drug", F.dense_rank().over(Window.orderBy("drug")).cast("int").alias("id")
     )
-    ids = runtime.broadcast_if_small(ids)
     links = names.join(ids, "drug").select("journal", "id")
     salts = links.groupBy("journal").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_salts")
     )
-    salted = links.join(runtime.broadcast_if_small(salts), "journal")
+    salted = links.join(salts, "journal")
     left = salted.select("journal", F.col("id").alias("a"), F.pmod(F.col("id"), F.col("_salts")).alias("_salt"))
     right = salted.select(
         "journal", F.col("id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
@@ -181,7 +181,6 @@ def drug_pair_shared_journals(edges: DataFrame, chunk: int = PAIR_CHUNK) -> Data
         .agg(F.count(F.lit(1)).alias("n_shared"))
     )
     degree = ids.join(links.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "id")
-    degree = runtime.broadcast_if_small(degree)
     da = degree.select(F.col("id").alias("a"), F.col("drug").alias("drug_a"), F.col("n").alias("na"))
     db = degree.select(F.col("id").alias("b"), F.col("drug").alias("drug_b"), F.col("n").alias("nb"))
     return shared.join(da, "a").join(db, "b").select(
@@ -236,7 +235,7 @@ def drug_mentions_per_year(edges: DataFrame) -> DataFrame:
 
 def unmatched_terms(drugs: DataFrame, edges: DataFrame) -> DataFrame:
     """Dictionary rows, repeats kept, whose lower-cased non-null term is the drug of no edge."""
-    linked = runtime.broadcast_if_small(distinct_drugs(edges).withColumnRenamed("drug", "_linked"))
+    linked = distinct_drugs(edges).withColumnRenamed("drug", "_linked")
     return (
         drugs.where(F.col("drug").isNotNull())
         .join(linked, F.lower(F.col("drug")) == F.col("_linked"), "left_anti")

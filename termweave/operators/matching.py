@@ -66,9 +66,12 @@ MAX_INLINE_SHORT_TERMS = 2_000
 
 
 def _qgram_matches(docs: DataFrame, terms: DataFrame, q: int) -> DataFrame:
-    # Terms shorter than q: few (bounded by the dictionary), collected as literals so every
-    # title is tested against them in the same pass that yields its grams.
-    short = [r[0] for r in terms.where(F.length("term") < q).select("term").limit(MAX_INLINE_SHORT_TERMS + 1).collect()]
+    # One small job over the dictionary: its size (for the broadcast decision) and its terms
+    # shorter than q, collected as literals so every title is tested against them in the same
+    # pass that yields its grams.
+    n_terms, short = terms.agg(
+        F.count(F.lit(1)), F.collect_list(F.when(F.length("term") < q, F.col("term")))
+    ).first()
     if len(short) > MAX_INLINE_SHORT_TERMS:
         long_only = _qgram_matches(docs, terms.where(F.length("term") >= q), q)
         return long_only.unionByName(_nested_matches(docs, terms.where(F.length("term") < q)))
@@ -83,8 +86,9 @@ def _qgram_matches(docs: DataFrame, terms: DataFrame, q: int) -> DataFrame:
         F.when(F.length("term") >= q, F.substring("term", 1, q)).otherwise(F.col("term")).alias("_gram"),
     )
     exploded = docs.select("*", F.explode(keys).alias("_gram"))
+    keyed = F.broadcast(keyed) if n_terms <= runtime.BROADCAST_MAX_ROWS else keyed
     return (
-        exploded.join(runtime.broadcast_if_small(keyed), "_gram", "inner")
+        exploded.join(keyed, "_gram", "inner")
         .where(title.contains(F.col("term")))
         .drop("_gram")
     )

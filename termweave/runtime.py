@@ -46,7 +46,12 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small, else leave it to a shuffle join."""
+    """Mark ``df`` for broadcast when its row count is proven small, else leave it to a shuffle join.
+
+    Meant for sides read from stored tables (a dictionary, a catalogue), where counting is a
+    cheap scan. A side computed from a large input is better left unhinted: adaptive
+    execution broadcasts it at run time once its measured size is under the threshold.
+    """
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
