@@ -224,15 +224,17 @@ def fit_trend_weekday(daily: DataFrame, origin: str = FIT_ORIGIN) -> np.ndarray:
     return coef
 
 
-def forecast(days: DataFrame, coef: np.ndarray, origin: str = FIT_ORIGIN) -> Column:
-    x = _design(F.col("date"), origin)
+def trend_weekday_forecast(coef: np.ndarray, day: Column | str = "date", origin: str = FIT_ORIGIN) -> Column:
+    """DOUBLE value of the fitted ``a + b t + c(weekday)`` for the day in ``day``."""
+    x = _design(F.col(day) if isinstance(day, str) else day, origin)
     total = F.lit(0.0)
     for c, xi in zip(coef, x):
         total = total + F.lit(float(c)) * xi
     return total
 
 
-def year_days(start: str, end: str, spark) -> DataFrame:
+def calendar(spark, start: str, end: str) -> DataFrame:
+    """One row per calendar day of ``[start, end]``."""
     return spark.range(1).select(
         F.explode(F.sequence(as_date(start), as_date(end), F.expr("INTERVAL 1 DAY"))).alias("date")
     )

@@ -80,9 +80,8 @@ def daily_revenue_forecast(
     """Forecast each day of ``[start, end]`` from a trend and weekday model fitted on ``[fit_start, fit_end]``."""
     coef = sales.fit_trend_weekday(daily_revenue(spark, tables_dir, fit_start, fit_end), fit_start)
     actual = daily_revenue(spark, tables_dir, start, end).withColumnRenamed("ventes", "actual")
-    days = sales.year_days(start, end, spark)
-    return days.join(actual, "date", "left").select(
-        "date", sales.forecast(days, coef, fit_start).alias("forecast"), "actual"
+    return sales.calendar(spark, start, end).join(actual, "date", "left").select(
+        "date", sales.trend_weekday_forecast(coef, "date", fit_start).alias("forecast"), "actual"
     )
 
 
