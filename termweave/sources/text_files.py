@@ -12,6 +12,7 @@ by name. Layouts are few (one per producer version), so this adds a handful of s
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Header reads in flight at once when many files are listed.
+HEADER_READERS = 16
+
 # Double quotes around values, an inner quote written twice.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -46,9 +50,13 @@ def read_csv_text(
     columns are ignored. Empty fields read as null. Leading and trailing spaces and tabs
     inside values are kept.
     """
+    files = list_files(spark, paths)
+    # One small job per file reads only its first line; the jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: tuple(csv_header(spark, f, multi_line)), files))
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in list_files(spark, paths):
-        layouts[tuple(csv_header(spark, f, multi_line))].append(f)
+    for f, header in zip(files, headers):
+        layouts[header].append(f)
     if not layouts:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     parts = []

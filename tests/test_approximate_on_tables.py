@@ -6,7 +6,6 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators import sales
