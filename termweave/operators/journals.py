@@ -241,3 +241,16 @@ def unmatched_terms(drugs: DataFrame, edges: DataFrame) -> DataFrame:
         .join(linked, F.lower(F.col("drug")) == F.col("_linked"), "left_anti")
         .select("atccode", "drug")
     )
+
+
+def top_drugs_per_journal(edges: DataFrame, k: int = 3) -> DataFrame:
+    """``journal, rank, drug, n_mentions``: the ``k`` drugs with most edges in each journal.
+
+    Ties go to the smaller drug name; the null journal is a group of its own. The filter on
+    ``row_number() <= k`` lets Spark keep only ``k`` rows per journal and partition before
+    the shuffle, so a journal with a large share of the edges never sorts them all in one task.
+    """
+    counts = edges.groupBy("journal", "drug").agg(F.count(F.lit(1)).alias("n_mentions"))
+    order = Window.partitionBy("journal").orderBy(F.col("n_mentions").desc(), F.col("drug").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("journal", F.col("rank").cast("int"), "drug", "n_mentions")

@@ -210,6 +210,10 @@ def drug_pair_shared_journals(spark: SparkSession, tables_dir: str) -> DataFrame
     return journals.drug_pair_shared_journals(stored_edges(spark, tables_dir))
 
 
+def top_drugs_per_journal(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return journals.top_drugs_per_journal(stored_edges(spark, tables_dir), k)
+
+
 def first_mention_per_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journals.first_mention_per_drug(stored_edges(spark, tables_dir))
 
@@ -523,3 +527,12 @@ DRUG_MENTIONS_PER_YEAR_SQL = _W + _USABLE_DATES_CTE + """,
 yearly AS (SELECT drug, CAST(year(day) AS INTEGER) AS year, count(*) AS n_mentions FROM usable GROUP BY ALL)
 SELECT y.drug, y.year, y.n_mentions, coalesce(p.n_mentions, 0) AS prev_year
 FROM yearly y LEFT JOIN yearly p ON p.drug = y.drug AND p.year = y.year - 1"""
+
+TOP_3_DRUGS_PER_JOURNAL_SQL = _W + """,
+counts AS (SELECT journal, drug, count(*) AS n_mentions FROM edges GROUP BY journal, drug),
+ranked AS (
+    SELECT journal, CAST(row_number() OVER (PARTITION BY journal ORDER BY n_mentions DESC, drug) AS INTEGER) AS rank,
+           drug, n_mentions
+    FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 3"""

@@ -37,6 +37,7 @@ CASES = {
     "unmatched_terms": (G.unmatched_terms, G.UNMATCHED_TERMS_SQL, False),
     "mention_coverage_by_source": (G.mention_coverage_by_source, G.MENTION_COVERAGE_SQL, False),
     "first_mention_per_drug": (G.first_mention_per_drug, G.FIRST_MENTION_PER_DRUG_SQL, False),
+    "top_drugs_per_journal": (G.top_drugs_per_journal, G.TOP_3_DRUGS_PER_JOURNAL_SQL, False),
     "drug_mentions_per_year": (G.drug_mentions_per_year, G.DRUG_MENTIONS_PER_YEAR_SQL, False),
     "partitioned_edge_table": (G.partitioned_edge_table, G.MENTION_EDGES_SQL, False),
     "clean_articles_job": (G.clean_articles_job, C.CLEANED_ARTICLES_SQL, False),
