@@ -66,7 +66,7 @@ def drug_journal_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     max_iterations: int = 300,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     check_every: int = 10,
 ) -> DataFrame:
     """``node, kind, score``: PageRank of the undirected drug-journal graph, uniform teleport.

@@ -249,8 +249,11 @@ def partitioned_edge_table(spark: SparkSession, tables_dir: str, out: str | None
     """
     path = out or runtime.scratch_path(spark, "edges_by_date")
     edges = stored_edges(spark, tables_dir).withColumn("date_part", date_partition_key("date"))
+    # An explicit task count: left to adaptive coalescing, a small table would be written by
+    # one or two tasks, each creating thousands of date folders one after another.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
-        edges.repartitionByRange("date_part", "drug", "journal")
+        edges.repartitionByRange(tasks, "date_part", "drug", "journal")
         .sortWithinPartitions("date_part", "drug", "journal")
         .write.mode(save_mode(replace))
         .partitionBy("date_part")
