@@ -1,78 +1,123 @@
-"""A table stored as immutable versions with a commit log, for idempotent merges.
+"""A keyed table stored as immutable versions with a manifest log, for idempotent merges.
 
-Each version is a complete copy of the table in a folder of its own, named uniquely for the
-attempt that wrote it; nothing is ever overwritten or deleted. A version counts only once
-its number and folder are appended to the commit log, so a writer that dies half-way leaves
-the previous version current, and a retry writes a fresh folder. Merge jobs use the
+Rows live in ``buckets`` buckets by a hash of their key columns. A merge rewrites only the
+buckets its batch touches, into a folder named uniquely for that attempt, and then appends
+a manifest row per bucket to the log: the new folder for touched buckets, the previous one
+for the others (copy on write per bucket). Nothing is ever overwritten or deleted.
+
+A version counts only once its manifest is in the log, so a writer that dies half-way
+leaves the previous version current, and a retry writes fresh folders. Merge jobs use the
 micro-batch or arrival-batch id as the version number and skip any batch whose version is
 already committed: replaying a batch after a failure never applies it twice.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType(), False), T.StructField("path", T.StringType(), False)]
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("bucket", T.IntegerType(), False),
+        T.StructField("path", T.StringType(), False),
+    ]
 )
 
+# Manifest row of a version whose table is empty.
+_NO_BUCKET = -1
+
+DEFAULT_BUCKETS = 16
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        # Last committed (version, folder) as this writer knows it; read from the log on first use.
-        self._last: tuple[int, str | None] | None = None
+        self.keys = list(keys)
+        self.buckets = buckets
+        # Last committed version and its bucket folders, as this writer knows them.
+        self._last: tuple[int, dict[int, str]] | None = None
 
     @property
     def _log(self) -> str:
-        return f"{self.root}/_commits"
+        return f"{self.root}/_manifest"
 
-    def _new_version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _committed(self) -> tuple[int, str | None]:
+    def _committed(self) -> tuple[int, dict[int, str]]:
         if self._last is None:
-            self._last = self._read_last_commit()
+            self._last = self._read_last_manifest()
         return self._last
 
-    def last_version(self) -> int:
-        """Highest committed version, or -1 when nothing is committed yet."""
-        return self._committed()[0]
-
-    def _read_last_commit(self) -> tuple[int, str | None]:
+    def _read_last_manifest(self) -> tuple[int, dict[int, str]]:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-            row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        except Exception as err:  # no commit log yet
+            top = log.agg(F.max("version")).first()[0]
+        except Exception as err:  # no manifest yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return -1, None
+                return -1, {}
             raise
-        return (-1, None) if row is None else (int(row[0]), row[1])
+        if top is None:
+            return -1, {}
+        rows = log.where((F.col("version") == F.lit(top)) & (F.col("bucket") != _NO_BUCKET)).collect()
+        return int(top), {int(r.bucket): r.path for r in rows}
 
-    def current(self) -> DataFrame:
-        """The committed table: the latest version, or an empty table of the declared schema."""
-        version, path = self._committed()
-        if version < 0:
+    def last_version(self) -> int:
+        """Highest committed version, or -1 when nothing is committed yet."""
+        return self._committed()[0]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` to a fresh folder and then record it in the commit log as ``version``."""
-        path = self._new_version_path(version)
-        df.select(*self.schema.fieldNames()).write.parquet(path)
-        self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        self._last = (version, path)
-
-    def apply(self, version: int, merge) -> bool:
-        """Commit ``merge(current)`` as ``version`` unless it is already committed; True if applied."""
-        if version <= self.last_version():
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The committed table: every bucket of the latest version (empty before the first)."""
+        return self._read(sorted(self._committed()[1].values()))
+
+    def apply(self, version: int, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Commit ``merge(stored rows of the buckets batch touches)`` as ``version``; True if applied.
+
+        ``merge`` returns the new rows of those buckets; the batch's keys fall in them by
+        construction. Skipped when ``version`` is already committed.
+        """
+        last, folders = self._committed()
+        if version <= last:
             return False
-        merged = merge(self.current())
-        self.commit(merged, version)
+        touched = sorted(r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect())
+        new_folders = dict(folders)
+        if touched:
+            before = self._read([folders[b] for b in touched if b in folders])
+            merged = merge(before).select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of())
+            folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+            merged.write.partitionBy("_bucket").parquet(folder)
+            # Buckets that received rows, from the folder listing (no job).
+            written = {
+                int(m.group(1))
+                for f in self.spark.read.parquet(folder).inputFiles()
+                if (m := re.search(r"/_bucket=(\d+)/", f))
+            }
+            for b in touched:
+                if b in written:
+                    new_folders[b] = f"{folder}/_bucket={b}"
+                else:  # the merge left this bucket empty
+                    new_folders.pop(b, None)
+        manifest = [(version, b, p) for b, p in sorted(new_folders.items())] or [(version, _NO_BUCKET, "")]
+        self.spark.createDataFrame(manifest, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._last = (version, new_folders)
         return True

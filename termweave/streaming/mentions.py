@@ -71,17 +71,17 @@ def start_graph_upsert(edges: DataFrame, table: VersionedTable, checkpoint: str)
     """Merge each micro-batch's edges into the stored nested graph by drug, lists kept sorted."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda current: graph.merge_mention_lists(current, batch))
+        table.apply(batch_id, batch, lambda current: graph.merge_mention_lists(current, batch))
 
     return run_each_batch(edges, merge_batch, checkpoint, "append")
 
 
 def graph_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, schemas.GRAPH)
+    return VersionedTable(spark, root, schemas.GRAPH, ["drug"])
 
 
 JOURNAL_COUNTS = T.StructType([T.StructField("journal", T.StringType()), T.StructField("n_drugs", T.LongType())])
 
 
 def journal_counts_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, JOURNAL_COUNTS)
+    return VersionedTable(spark, root, JOURNAL_COUNTS, ["journal"])

@@ -50,11 +50,11 @@ def client_category_stream(
 
 
 def daily_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, DAILY)
+    return VersionedTable(spark, root, DAILY, ["date"])
 
 
 def client_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, CLIENT_CATEGORIES)
+    return VersionedTable(spark, root, CLIENT_CATEGORIES, ["client_id"])
 
 
 def start_daily_revenue(lines: DataFrame, products: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
@@ -89,6 +89,6 @@ def start_daily_revenue_merge(lines: DataFrame, products: DataFrame, table: Vers
         batch_daily = sales.grouped_revenue(
             sales.sales_product_join(batch.where(F.col("date").isNotNull()), products), "date", "ventes"
         )
-        table.apply(batch_id, lambda current: add_daily_revenue(current, batch_daily))
+        table.apply(batch_id, batch_daily, lambda current: add_daily_revenue(current, batch_daily))
 
     return run_each_batch(lines, merge, checkpoint, "append")

@@ -21,9 +21,21 @@ def run_each_batch(
     checkpoint: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start ``stream`` with ``apply(batch, batch_id)`` per micro-batch; processes what has arrived, then stops."""
+    """Start ``stream`` with ``apply(batch, batch_id)`` per micro-batch; processes what has arrived, then stops.
+
+    The micro-batch is read more than once (to find the buckets it touches, then to merge),
+    so it is kept in memory for the duration of ``apply``.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
         .trigger(availableNow=True)
@@ -48,6 +60,6 @@ def start_table_upsert(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda current: replace_rows(current, batch, keys))
+        table.apply(batch_id, batch, lambda current: replace_rows(current, batch, keys))
 
     return run_each_batch(updates, upsert, checkpoint, "update")
