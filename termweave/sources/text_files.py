@@ -78,15 +78,16 @@ def read_csv_text(
 
 
 def read_json_arrays(
-    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, mode: str = "FAILFAST"
 ) -> DataFrame:
     """JSON files each holding one array of objects, one row per element, under ``schema``.
 
-    A number read into a text field keeps its digits (``9`` gives ``'9'``). A file that is
-    not valid JSON fails the read instead of yielding all-null rows. Each file is parsed
-    whole by one task, as a JSON array cannot be split.
+    A number read into a text field keeps its digits (``9`` gives ``'9'``). By default a file
+    that is not valid JSON fails the read instead of yielding all-null rows (``mode`` takes
+    Spark's other parse modes). Each file is parsed whole by one task, as a JSON array cannot
+    be split.
     """
-    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(paths)
+    return spark.read.schema(schema).option("multiLine", True).option("mode", mode).json(paths)
 
 
 def write_csv_text(df: DataFrame, path: str, replace: bool = False) -> None:

@@ -78,6 +78,12 @@ def test_qgram_length_does_not_change_edges(pubs, drugs, q):
     assert got == brute_force(PUBS, DRUGS)
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_edges_do_not_depend_on_partitioning(pubs, drugs, partitions):
+    got = matching.mention_edges(pubs.repartition(partitions), drugs.repartition(partitions))
+    assert Counter(tuple(r) for r in got.collect()) == brute_force(PUBS, DRUGS)
+
+
 def test_plan_has_no_python_or_cartesian(pubs, drugs):
     plan = matching.mention_edges(pubs, drugs)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
