@@ -49,12 +49,14 @@ def client_category_stream(
     return sales.conditional_revenue(sales.joined_lines(lines, products, start, end), "client_id")
 
 
-def daily_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, DAILY, ["date"])
+def daily_table(spark: SparkSession, root: str, buckets: int = 4) -> VersionedTable:
+    """Stored daily revenue: one row per day, a few thousand at most, so few buckets."""
+    return VersionedTable(spark, root, DAILY, ["date"], buckets)
 
 
-def client_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, CLIENT_CATEGORIES, ["client_id"])
+def client_table(spark: SparkSession, root: str, buckets: int = 16) -> VersionedTable:
+    """Stored per-client revenue: grows with the client base, so more buckets."""
+    return VersionedTable(spark, root, CLIENT_CATEGORIES, ["client_id"], buckets)
 
 
 def start_daily_revenue(lines: DataFrame, products: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
