@@ -142,7 +142,8 @@ def date_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         reader(spark, tables_dir).select(F.lit(name).alias("source"), "date")
         for name, reader in PUBLICATION_DATES
     ]
-    return quality.date_quality(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    # Reading five layouts is CPU work per row: spread small inputs over the cores first.
+    return quality.date_quality(runtime.spread(parts[0].unionByName(parts[1]).unionByName(parts[2])))
 
 
 def duplicate_dictionary_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
