@@ -27,7 +27,7 @@ MARKER = "▁"
 # A marked word: its leading markers and everything up to the next marker.
 MARKED_WORD = f"{MARKER}+[^{MARKER}]*"
 # Remembered words per task, and the longest word worth remembering.
-MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 1_000_000, 64
+MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 250_000, 64
 # Texts handled at once within a task.
 TEXTS_AT_ONCE = 256
 
