@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import documents
+from termweave.llm.columns import documents, stored
 from termweave.runtime import broadcast_if_small
 
 SEED = 17
@@ -35,8 +35,10 @@ def source_rates(
     ``weights`` gives the target share of each source, in any unit; a source it lacks is left
     out. The mixture has about ``epochs`` times the characters of the input.
     """
-    sizes = docs.groupBy(F.col("source").alias("mix_source")).agg(
-        F.sum(F.greatest(F.coalesce(F.char_length("text"), F.lit(0)), F.lit(1))).cast("double").alias("characters")
+    characters = F.greatest(F.coalesce(F.char_length("text"), F.lit(0)), F.lit(1))
+    sizes = stored(
+        docs.groupBy(F.col("source").alias("mix_source")).agg(F.sum(characters).cast("double").alias("characters")),
+        "source_sizes",
     )
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("characters", F.lit(FLATTENING)))
@@ -45,11 +47,10 @@ def source_rates(
             [(source, float(weight)) for source, weight in weights.items()], "given_source string, weight double"
         )
         weighted = sizes.join(F.broadcast(given), F.col("mix_source").eqNullSafe(F.col("given_source"))).drop("given_source")
-    totals = weighted.agg(F.sum("weight").alias("all_weight")).crossJoin(
-        sizes.agg(F.sum("characters").alias("all_characters"))
-    )
-    rate = F.lit(epochs) * F.col("all_characters") * F.col("weight") / F.col("all_weight") / F.col("characters")
-    return weighted.join(F.broadcast(totals)).select("mix_source", "characters", rate.alias("rate"))
+    all_characters = sizes.agg(F.sum("characters")).first()[0]
+    all_weight = weighted.agg(F.sum("weight")).first()[0]
+    rate = F.lit(epochs) * F.lit(all_characters) * F.col("weight") / F.lit(all_weight) / F.col("characters")
+    return weighted.select("mix_source", "characters", rate.alias("rate"))
 
 
 def poisson_distribution(rate: Column) -> Column:
