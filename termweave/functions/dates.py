@@ -19,13 +19,13 @@ OUTPUT_LAYOUT = "MM/dd/yyyy"
 # Value written where an article has no usable date.
 DEFAULT_DATE_TEXT = "01/01/1900"
 
-# Anchored shape of each layout the cleaners read.
+# Anchored shape of each layout the cleaners read. ``$`` would also match before a final line break.
 LAYOUT_SHAPES = {
-    "d MMMM yyyy": r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$",
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "MM-dd-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
-    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    "d MMMM yyyy": r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}\z",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "MM-dd-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z",
+    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
 }
 
 # Layouts tried in order by the table cleaner: long form, ISO, month-first, then day-first.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,11 @@ def normalize_column_names(df: DataFrame, date_column: str = "date") -> DataFram
     return out
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, dots included."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast declared columns in place, append missing ones as typed nulls, keep extra columns.
 
@@ -50,7 +55,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """
     declared = {f.name: f.dataType for f in schema.fields}
     cols = [
-        F.col(c).try_cast(declared[c]).alias(c) if c in declared else F.col(c)
+        named(c).try_cast(declared[c]).alias(c) if c in declared else named(c)
         for c in df.columns
     ]
     cols += [
@@ -79,7 +84,7 @@ def drop_null_required(df: DataFrame, columns: Sequence[str] = ARTICLE_REQUIRED)
 def cast_columns(df: DataFrame, columns: Iterable[str], to: T.DataType | str = "string") -> DataFrame:
     """Cast ``columns`` to ``to`` in place, keeping column order."""
     wanted = set(columns)
-    return df.select(*[F.col(c).cast(to).alias(c) if c in wanted else F.col(c) for c in df.columns])
+    return df.select(*[named(c).cast(to).alias(c) if c in wanted else named(c) for c in df.columns])
 
 
 def clean_table(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -14,48 +14,35 @@ from pyspark.sql import functions as F
 from termweave import runtime
 from termweave.operators.journals import drug_journal_pairs
 
-MAX_COMPONENT_ROUNDS = 100
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     runtime.checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def drug_journal_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def drug_journal_components(edges: DataFrame) -> DataFrame:
     """``drug, component, size``: component = smallest drug (code point order) connected to it.
 
-    Min-label propagation: every drug starts with its own name; each round a journal takes the
-    smallest label of its drugs and a drug the smallest label of its journals. Rounds stop
-    when no label changes; the number of rounds is about half the graph's diameter. Only
-    labels of drugs are kept between rounds, a table bounded by the dictionary.
+    Every drug starts with its own name as label. Each round a journal takes the smallest label
+    of its drugs, and a drug the smallest label of its journals and of the drug it is labelled
+    with; following labels this way shortens chains by halves. Rounds stop when no label
+    changes. Only labels of drugs are kept between rounds, a table bounded by the dictionary.
     """
     links = _checkpointed(drug_journal_pairs(edges))
     labels = _checkpointed(edges.select("drug").distinct().withColumn("label", F.col("drug")))
-    for _ in range(max_rounds):
-        journal_label = (
-            links.join(runtime.broadcast_if_small(labels), "drug")
-            .groupBy("journal")
-            .agg(F.min("label").alias("jl"))
-        )
-        reached = links.join(journal_label, "journal").groupBy("drug").agg(F.min("jl").alias("nl"))
+    changed = True
+    while changed:
+        known = runtime.broadcast_if_small(labels)
+        journal_label = links.join(known, "drug").groupBy("journal").agg(F.min("label").alias("label"))
+        followed = labels.join(known.select(F.col("drug").alias("label"), F.col("label").alias("next")), "label")
         updated = _checkpointed(
-            labels.join(reached, "drug", "left").select(
-                "drug", F.least("label", F.coalesce("nl", "label")).alias("label")
-            )
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "drug")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            labels.union(links.join(journal_label, "journal").select("drug", "label"))
+            .union(followed.select("drug", "next"))
+            .groupBy("drug")
+            .agg(F.min("label").alias("label"))
         )
+        changed = not updated.join(labels, ["drug", "label"], "left_anti").isEmpty()
         labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         "drug", F.col("label").alias("component"), "size"
@@ -65,7 +52,6 @@ def drug_journal_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_RO
 def drug_journal_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    max_iterations: int = 300,
     tolerance: float = 1e-6,
     check_every: int = 10,
 ) -> DataFrame:
@@ -96,7 +82,9 @@ def drug_journal_pagerank(
             )
         )
     )
-    nodes = arcs.select(F.col("src").alias("node"), F.col("src_kind").alias("kind")).distinct()
+    nodes = _checkpointed(
+        arcs.groupBy(F.col("src").alias("node"), F.col("src_kind").alias("kind")).agg(F.count(F.lit(1)).alias("degree"))
+    )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", "kind", F.lit(0.0).alias("score"))
@@ -113,15 +101,14 @@ def drug_journal_pagerank(
             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("w"))).alias("score"))
         )
 
-    scores = _checkpointed(nodes.withColumn("score", F.lit(1.0 / n)))
-    done = 0
-    while done < max_iterations:
+    # Without teleporting, scores would be proportional to degree: a start close to the result.
+    scores = _checkpointed(nodes.select("node", "kind", (F.col("degree") / F.lit(arcs.count())).alias("score")))
+    while True:
         previous = scores
         for _ in range(check_every - 1):
             previous = step(previous)
         previous = _checkpointed(previous)
         current = _checkpointed(step(previous))
-        done += check_every
         delta = (
             current.alias("c")
             .join(previous.alias("p"), ["node", "kind"])

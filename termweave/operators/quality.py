@@ -80,7 +80,7 @@ def quarantine_invalid_articles(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-_TWO_DIGITS_SLASH = r"^([0-9]{2})/([0-9]{2})/[0-9]{4}$"
+_TWO_DIGITS_SLASH = r"^([0-9]{2})/([0-9]{2})/[0-9]{4}\z"
 
 
 def _ambiguous(c: Column) -> Column:

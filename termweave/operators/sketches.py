@@ -4,18 +4,15 @@ Distinct counts use HyperLogLog sketches (Apache DataSketches, built into Spark)
 builds a sketch of a few kilobytes per group, sketches merge losslessly in the shuffle, and
 small groups stay exact because the sketch keeps a plain list of hashes until it fills.
 
-Heavy hitters use the Space-Saving summary: each partition streams its values through ``k``
-counters in one pass, then the per-partition summaries are merged with an ordinary
-aggregation. Every estimate is an upper bound with error at most ``N / k``.
+Heavy hitters use Spark's frequent-items sketch, which tracks a fixed number of values per task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # log2 of the HLL sketch's bucket count: 2^12 buckets, about 1.6% relative standard error.
 # Below about a thousand distinct values the sketch still holds exact hashes.
@@ -41,74 +38,19 @@ def merge_distinct_sketches(sketches: DataFrame, key: str, sketch: str, name: st
     )
 
 
-# ---------------------------------------------------------------- Space-Saving
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("floor", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("part", T.IntegerType()),
-    ]
-)
-
-
-def _partition_summaries(column: str, k: int):
-    """The per-partition Space-Saving pass, self-contained so it ships to Python workers by value."""
-
-    def space_saving(counts, summary: dict) -> None:
-        # A new item takes a free counter, or replaces the smallest counter and inherits its
-        # value, so a counter never underestimates its item's true count.
-        for item, weight in counts.items():
-            if item in summary:
-                summary[item] += int(weight)
-            elif len(summary) < k:
-                summary[item] = int(weight)
-            else:
-                victim = min(summary, key=summary.__getitem__)
-                summary[item] = summary.pop(victim) + int(weight)
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values of ``column`` with an estimated share of at least ``support``: ``item, n_est``.
 
-    def summarise(batches):
-        summary: dict = {}
-        n = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            n += len(values)
-            space_saving(values.value_counts(sort=False), summary)
-        floor = min(summary.values()) if len(summary) >= k else 0
-        part = TaskContext.get().partitionId()
-        # A partition without values yields no rows and adds nothing to N.
-        yield pd.DataFrame(
-            {
-                "item": list(summary.keys()),
-                "count": list(summary.values()),
-                "floor": [floor] * len(summary),
-                "n": [n] * len(summary),
-                "part": [part] * len(summary),
-            },
-            columns=["item", "count", "floor", "n", "part"],
-        ).astype({"count": "int64", "floor": "int64", "n": "int64", "part": "int32"})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, k: int = 2000) -> DataFrame:
-    """Values of ``column`` with estimated frequency at least ``support * N``: ``item, n_est``.
-
-    Each partition keeps ``k`` Space-Saving counters over its non-null values; a value's
-    estimate is the sum of its counters plus, for every partition where it holds no counter,
-    that partition's smallest counter (its count there is at most that). Estimates never
-    undercount and overcount by at most ``N / k``, so every value at or above the support is
-    reported, and none below ``support - 1/k``.
+    One aggregation finds the values and the total. Estimates never undercount and exceed the
+    true count by at most ``3.5 / tracked`` of all values; up to about three quarters of
+    ``tracked`` distinct values they are exact.
     """
-    summaries = df.select(column).mapInPandas(_partition_summaries(column, k), SUMMARY_SCHEMA)
-    per_partition = summaries.groupBy("part").agg(F.first("floor").alias("floor"), F.first("n").alias("n"))
-    # Two numbers for the whole input: the sum of partition floors and N.
-    floor_sum, total = per_partition.agg(
-        F.coalesce(F.sum("floor"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))
-    ).first()
-    estimates = summaries.groupBy("item").agg(
-        (F.sum(F.col("count") - F.col("floor")) + F.lit(floor_sum)).alias("n_est")
+    most = min(tracked, math.ceil(2 / support))
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return (
+        found.select(F.explode("top").alias("hit"), "total")
+        .where(F.col("hit.count") >= F.lit(support) * F.col("total"))
+        .select(F.col("hit.item").alias("item"), F.col("hit.count").cast("long").alias("n_est"))
     )
-    return estimates.where(F.col("n_est") >= F.lit(support * total))

@@ -9,6 +9,7 @@ question reads that stored table instead of re-running the matching.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,12 @@ from pyspark.sql import types as T
 from termweave import runtime, schemas
 from termweave.operators import cleaning, graph, journals, matching
 from termweave.plans import inputs
-from termweave.sources import graph_json, text_files
+from termweave.sources import graph_json, tables, text_files
 
-_stored_edges: dict[tuple[str, str], str] = {}
+EDGE_INPUTS = ("drugs", *tables.PUBLICATION_TABLES)
+
+# Per application and tables folder: the stored edge table and the version of its inputs.
+_stored_edges: dict[tuple[str, str], tuple[str, tuple]] = {}
 _stored_edges_lock = threading.Lock()
 
 
@@ -74,6 +78,11 @@ def build_mention_edges(spark: SparkSession, tables_dir: str, strategy: str = "q
     )
 
 
+def input_version(spark: SparkSession, tables_dir: str) -> tuple:
+    """Path, size and modification time of every file the edges are built from."""
+    return tuple(tables.file_versions(spark, tables.table_path(tables_dir, name)) for name in EDGE_INPUTS)
+
+
 def mention_edges_job(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Build and store the flat mention table; returns the stored table.
 
@@ -81,17 +90,22 @@ def mention_edges_job(spark: SparkSession, tables_dir: str, out: str | None = No
     session, so the matching runs once.
     """
     path = out or runtime.scratch_path(spark, "edges")
+    version = input_version(spark, tables_dir)
+    with _stored_edges_lock:
+        # Whatever was known at this path is about to be another table.
+        for key in [key for key, (known, _) in _stored_edges.items() if known.rstrip("/") == path.rstrip("/")]:
+            del _stored_edges[key]
     stored = write_table(build_mention_edges(spark, tables_dir), path, replace)
     with _stored_edges_lock:
-        _stored_edges[(spark.sparkContext.applicationId, tables_dir)] = path
+        _stored_edges[(spark.sparkContext.applicationId, tables_dir)] = (path, version)
     return stored
 
 
 def stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored edge table of ``tables_dir``, built on first use in this session."""
+    """The stored edge table of ``tables_dir``, built on first use and again when an input table changed."""
     with _stored_edges_lock:
-        path = _stored_edges.get((spark.sparkContext.applicationId, tables_dir))
-    if path is None:
+        path, version = _stored_edges.get((spark.sparkContext.applicationId, tables_dir), (None, None))
+    if path is None or version != input_version(spark, tables_dir):
         return mention_edges_job(spark, tables_dir)
     return spark.read.parquet(path)
 
@@ -100,6 +114,12 @@ def resolve_anchor(edges: DataFrame, anchor: str | None) -> str | None:
     return journals.default_anchor(edges) if anchor is None else anchor
 
 
+def about_anchor(question: Callable[[DataFrame, str], DataFrame], edges: DataFrame, anchor: str | None) -> DataFrame:
+    """The answer for the given or default anchor; no rows when no term qualifies as default."""
+    anchor = resolve_anchor(edges, anchor)
+    return question(edges, anchor) if anchor is not None else question(edges, "").where(F.lit(False))
+
+
 # ---------------------------------------------------------------- graph
 
 
@@ -175,22 +195,25 @@ def distinct_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_mentions(spark: SparkSession, tables_dir: str, anchor: str | None = None) -> DataFrame:
     edges = stored_edges(spark, tables_dir)
-    return journals.filter_mentions(edges, resolve_anchor(edges, anchor) or "")
+    anchor = resolve_anchor(edges, anchor)
+    if anchor is None:  # no term qualifies as default, so none is left out
+        return edges.where(F.col("type") == schemas.ARTICLE_TYPE)
+    return journals.filter_mentions(edges, anchor)
 
 
 def journal_self_join(spark: SparkSession, tables_dir: str, anchor: str | None = None) -> DataFrame:
     edges = stored_edges(spark, tables_dir)
-    return journals.journal_self_join(edges, resolve_anchor(edges, anchor) or "")
+    return about_anchor(journals.journal_self_join, edges, anchor)
 
 
 def co_mentioned_drugs(spark: SparkSession, tables_dir: str, anchor: str | None = None) -> DataFrame:
     edges = stored_edges(spark, tables_dir)
-    return journals.co_mentioned_drugs(edges, resolve_anchor(edges, anchor) or "")
+    return about_anchor(journals.co_mentioned_drugs, edges, anchor)
 
 
 def strict_co_mentioned_drugs(spark: SparkSession, tables_dir: str, anchor: str | None = None) -> DataFrame:
     edges = stored_edges(spark, tables_dir)
-    return journals.strict_co_mentioned_drugs(edges, resolve_anchor(edges, anchor) or "")
+    return about_anchor(journals.strict_co_mentioned_drugs, edges, anchor)
 
 
 def sql_over_mentions(spark: SparkSession, tables_dir: str, source_type: str = schemas.ARTICLE_TYPE) -> DataFrame:
@@ -262,15 +285,19 @@ def partitioned_edge_table(spark: SparkSession, tables_dir: str, out: str | None
     return read_partitioned_edges(spark, path)
 
 
-def read_partitioned_edges(spark: SparkSession, path: str, dates: list[str] | None = None) -> DataFrame:
+def read_partitioned_edges(spark: SparkSession, path: str, dates: list[str | None] | None = None) -> DataFrame:
     """Read a date-partitioned edge table, optionally only the edges dated one of ``dates``.
 
     The filter on the partition key prunes folders; the filter on ``date`` keeps it exact.
     """
     stored = spark.read.schema(PARTITIONED_EDGES).parquet(path)
     if dates is not None:
-        keys = [EMPTY_DATE_PARTITION if d == "" else d for d in dates]
-        stored = stored.where(F.col("date_part").isin(keys) & F.col("date").isin(dates))
+        texts = [d for d in dates if d is not None]
+        keys = [EMPTY_DATE_PARTITION if d == "" else d for d in texts]
+        wanted = F.col("date_part").isin(keys) & F.col("date").isin(texts)
+        if None in dates:
+            wanted = F.coalesce(wanted, F.lit(False)) | (F.col("date_part").isNull() & F.col("date").isNull())
+        stored = stored.where(wanted)
     return stored.select("drug", "journal", "date", "type", "title")
 
 
@@ -351,8 +378,13 @@ def graph_job_from_text_files(
     )
 
 
-def files_to_graph(spark: SparkSession, tables_dir: str, out: str | None = None, anchor: str | None = None) -> DataFrame:
-    """The whole graph job over the stored raw tables, read under all-text schemas; returns the written graph."""
+def files_to_graph(
+    spark: SparkSession, tables_dir: str, out: str | None = None, anchor: str | None = None, replace: bool = False
+) -> DataFrame:
+    """The whole graph job over the stored raw tables, read under all-text schemas; returns the written graph.
+
+    A rerun into the same ``out`` replaces its folders with ``replace=True`` and fails otherwise.
+    """
     result = run_graph_job(
         spark,
         inputs.drugs(spark, tables_dir),
@@ -361,6 +393,7 @@ def files_to_graph(spark: SparkSession, tables_dir: str, out: str | None = None,
         inputs.trials(spark, tables_dir),
         out or runtime.scratch_path(spark, "graph_job"),
         anchor,
+        replace,
     )
     return result.graph
 

@@ -7,6 +7,7 @@ of falling back to a machine-local directory that other executors cannot see.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,15 @@ BROADCAST_MAX_ROWS = 500_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, read from the session.
 
-    ``spark.checkpoint.dir`` names it on a cluster. A session without one (a notebook, a
-    test) gets a folder inside its SQL warehouse, Spark's own location for stored tables,
-    which is also registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    ``spark.checkpoint.dir`` names it on a cluster, and a cluster session without it is refused:
+    executors would not see each other's files. A session that runs in one process (a notebook,
+    a test) gets a folder inside its SQL warehouse, which is also registered as the checkpoint
+    folder so ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()

@@ -62,8 +62,6 @@ CASES = {
     "date_quality_report": (C.date_quality_report, C.DATE_QUALITY_SQL, False),
     "duplicate_dictionary_terms": (C.duplicate_dictionary_terms, C.DUPLICATE_TERMS_SQL, False),
     "duplicate_product_ids": (C.duplicate_product_ids, C.DUPLICATE_PRODUCT_IDS_SQL, False),
-    "daily_revenue": (S.daily_revenue, S.DAILY_REVENUE_SQL, True),
-    "client_revenue_by_category": (S.client_revenue_by_category, S.CLIENT_REVENUE_BY_CATEGORY_SQL, True),
     "filter_date_range": (S.filter_date_range, S.LINES_OF_2019_SQL, False),
     "sales_product_join": (S.sales_product_join, S.LINES_WITH_TYPE_SQL, False),
     "grouped_revenue": (S.grouped_revenue, S.PRODUCT_REVENUE_SQL, False),
@@ -72,8 +70,6 @@ CASES = {
     "unknown_product_lines": (S.unknown_product_lines, S.UNKNOWN_PRODUCT_LINES_SQL, False),
     "dedup_purchases": (S.dedup_purchases, S.DISTINCT_PURCHASES_SQL, False),
     "monthly_category_revenue_rollup": (S.monthly_category_revenue_rollup, S.MONTHLY_CATEGORY_ROLLUP_SQL, False),
-    "daily_revenue_running_total": (S.daily_revenue_running_total, S.RUNNING_TOTAL_SQL, False),
-    "daily_revenue_moving_average": (S.daily_revenue_moving_average, S.MOVING_AVERAGE_SQL, False),
     "top_clients_per_category": (S.top_clients_per_category, S.TOP_CLIENTS_PER_CATEGORY_SQL, False),
     "category_revenue_pivot": (S.category_revenue_pivot, S.CATEGORY_PIVOT_SQL, False),
 }

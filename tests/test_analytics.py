@@ -88,19 +88,19 @@ def test_distinct_sketch_is_close(spark, edges, edge_rows):
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(3)
     values = [f"v{int(rng.paretovariate(0.8))}" for _ in range(20000)]
-    # small k forces evictions, so the bounds are exercised
+    # few tracked values force evictions, so the bounds are exercised
     df = spark.createDataFrame([(v,) for v in values], "item string").repartition(4)
-    k = 200
-    got = {r.item: r.n_est for r in sketches.heavy_hitters(df, "item", support=0.01, k=k).collect()}
+    tracked, error = 512, 3.5 / 512
+    got = {r.item: r.n_est for r in sketches.heavy_hitters(df, "item", support=0.02, tracked=tracked).collect()}
     truth = Counter(values)
     n = len(values)
     for v, f in truth.items():
-        if f >= 0.01 * n:
+        if f >= 0.02 * n:
             assert v in got
-        if f < (0.01 - 1 / k) * n:
+        if f < (0.02 - error) * n:
             assert v not in got
     for v, est in got.items():
-        assert truth[v] <= est <= truth[v] + n / k
+        assert truth[v] <= est <= truth[v] + error * n
 
 
 def test_near_duplicates_match_brute_force(spark):
