@@ -88,9 +88,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     same_variant, same_place = W.partitionBy("variant"), W.partitionBy("variant", "at")
     candidate = F.struct("first", "quarter")
     compared = (
-        variants.withColumn("replaced", F.min(candidate).over(same_place))
-        .withColumn("shorter", F.min(F.when(F.col("at") == 0, candidate)).over(same_variant))
+        variants.withColumn("shorter", F.min(F.when(F.col("at") == 0, candidate)).over(same_variant))
         .withColumn("longer", F.min(F.when(F.col("at") > 0, candidate)).over(same_variant))
+        .withColumn("replaced", F.min(candidate).over(same_place))
         .withColumn("inserted", F.when(F.col("at") == 0, F.col("longer")).otherwise(F.col("shorter")))
     )
     earlier = lambda other: (F.col(other)["first"] < F.col("first")) & (
