@@ -66,6 +66,15 @@ def distinct_drugs(edges: DataFrame) -> DataFrame:
     return edges.select("drug").distinct()
 
 
+def drugs_by_journal(edges: DataFrame) -> DataFrame:
+    """``journal, drugs``: each journal's distinct drugs with their mention counts, sorted by drug.
+
+    Mentions are counted before the lists are built, so a list grows with the dictionary only.
+    """
+    counts = edges.groupBy("journal", "drug").agg(F.count(F.lit(1)).alias("n_mentions"))
+    return counts.groupBy("journal").agg(F.sort_array(F.collect_list(F.struct("drug", "n_mentions"))).alias("drugs"))
+
+
 def default_anchor(edges: DataFrame, min_edges: int = 3) -> str | None:
     """Among drugs with at least ``min_edges`` article edges, the one with fewest; ties to the smallest name.
 

@@ -225,6 +225,19 @@ def sql_over_mentions(spark: SparkSession, tables_dir: str, source_type: str = s
     )
 
 
+def journal_drug_matrix_export(
+    spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Write each journal with its drugs and mention counts as JSON Lines, nulls kept; returns the stored rows.
+
+    A rerun into the same ``out`` replaces the folder with ``replace=True`` and fails otherwise.
+    """
+    path = out or runtime.scratch_path(spark, "journal_drugs")
+    lists = journals.drugs_by_journal(stored_edges(spark, tables_dir))
+    lists.write.mode(save_mode(replace)).option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(lists.schema).json(path)
+
+
 def drug_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journals.drug_mention_counts(stored_edges(spark, tables_dir))
 

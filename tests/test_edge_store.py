@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from termweave import schemas
@@ -91,3 +93,14 @@ def test_a_long_chain_of_terms_is_one_component(spark):
     edges = spark.createDataFrame(rows, "drug string, journal string")
     found = graph_algorithms.drug_journal_components(edges).collect()
     assert len(found) == 300 and {(r.component, r["size"]) for r in found} == {("d000", 300)}
+
+
+def test_journal_export_counts_every_edge(spark, sf001, tmp_path):
+    edges = Counter((r.journal, r.drug) for r in graph_jobs.stored_edges(spark, sf001).select("journal", "drug").collect())
+    expected = {}
+    for (journal, drug), mentions in sorted(edges.items(), key=lambda item: item[0][1]):
+        expected.setdefault(journal, []).append((drug, mentions))
+    out = str(tmp_path / "export")
+    exported = graph_jobs.journal_drug_matrix_export(spark, sf001, out)
+    assert {r.journal: [tuple(d) for d in r.drugs] for r in exported.collect()} == expected
+    assert spark.read.text(out).where("value NOT LIKE '%\"journal\":%'").count() == 0
