@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions import dates
+from termweave.operators.pairs import PAIR_CHUNK, pairs_sharing_group
 from termweave.schemas import ARTICLE_TYPE, TRIAL_TYPE
 
-# Drugs per salt bucket when a hot journal's pair generation is split over several tasks.
-PAIR_CHUNK = 64
-
-
 def count_distinct_per_journal(edges: DataFrame) -> DataFrame:
     """``journal, n_drugs``: exact number of distinct drugs per journal, null journal included."""
     return edges.groupBy("journal").agg(F.count_distinct("drug").alias("n_drugs"))
@@ -162,37 +159,18 @@ def drug_journal_pairs(edges: DataFrame) -> DataFrame:
 def drug_pair_shared_journals(edges: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     """``drug_a, drug_b, n_shared, jaccard`` for every two drugs sharing a journal.
 
-    Pairs come from a self-join of the distinct links on journal. Drugs are replaced by dense
-    integer ids first (their number is bounded by the dictionary), so pairs are generated
-    and counted on integers, in the same order as the names. A journal with many drugs
-    would put all its pairs in one task, so each journal is split into
-    ``ceil(drugs / chunk)`` salt buckets: the left side goes to one bucket by id, the right
-    side is copied to every bucket of its journal. Each pair is produced once, by a task
-    holding at most ``chunk`` left drugs, and counts combine partially before the shuffle.
+    Pairs of each journal's drugs are counted; counts combine partially before their shuffle.
     """
-    names = drug_journal_pairs(edges)
-    ids = names.select("drug").distinct().select(
-        "drug", F.dense_rank().over(Window.orderBy("drug")).cast("int").alias("id")
-    )
-    links = names.join(ids, "drug").select("journal", "id")
-    salts = links.groupBy("journal").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_salts")
-    )
-    salted = links.join(salts, "journal")
-    left = salted.select("journal", F.col("id").alias("a"), F.pmod(F.col("id"), F.col("_salts")).alias("_salt"))
-    right = salted.select(
-        "journal", F.col("id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-    )
+    links = drug_journal_pairs(edges)
     shared = (
-        left.join(right, ["journal", "_salt"])
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
+        pairs_sharing_group(links, ["journal"], "drug", chunk)
+        .groupBy(F.col("a").alias("drug_a"), F.col("b").alias("drug_b"))
         .agg(F.count(F.lit(1)).alias("n_shared"))
     )
-    degree = ids.join(links.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "id")
-    da = degree.select(F.col("id").alias("a"), F.col("drug").alias("drug_a"), F.col("n").alias("na"))
-    db = degree.select(F.col("id").alias("b"), F.col("drug").alias("drug_b"), F.col("n").alias("nb"))
-    return shared.join(da, "a").join(db, "b").select(
+    degree = links.groupBy("drug").agg(F.count(F.lit(1)).alias("n"))
+    da = degree.select(F.col("drug").alias("drug_a"), F.col("n").alias("na"))
+    db = degree.select(F.col("drug").alias("drug_b"), F.col("n").alias("nb"))
+    return shared.join(da, "drug_a").join(db, "drug_b").select(
         "drug_a",
         "drug_b",
         "n_shared",

@@ -11,17 +11,16 @@ Spark has no index for ``contains``, so two plans are offered:
     Broadcast the distinct terms and test every (title, term) pair in a broadcast
     nested-loop join. Cost: titles x terms ``contains`` calls, no shuffle.
 ``qgram``
-    Key every term of at least ``q`` characters by its first ``q`` characters, explode each
-    title into its distinct ``q``-grams, equi-join on the gram and confirm with ``contains``.
-    A title position where the term starts has exactly the term's first gram, so no match is
-    lost, and distinct grams give each pair once. Terms shorter than ``q`` (the empty term
-    matches every title) are few; each title is tested against them inline and yields each
-    one it contains as an extra key, which can only join that term since every gram has
-    exactly ``q`` characters. One scan, one join. Cost: one hash probe per title character
-    instead of one ``contains`` per term.
-
-Both plans broadcast the term side only after checking its row count; a larger dictionary
-falls back to a shuffle join on the gram, where AQE splits skewed grams.
+    Key every term by its first ``q`` characters (a shorter term by all it has), cut each title
+    into its distinct pieces of the key lengths that occur in the dictionary, equi-join on the
+    piece and confirm with ``contains``. A title position where the term starts has exactly the
+    term's key, so no match is lost, and distinct pieces give each pair once. The empty term,
+    whose key is the empty piece, matches every title. One scan, one join. Cost: one hash probe
+    per title character and key length instead of one ``contains`` per term.
+
+Both plans broadcast the term side only after checking its row count. A larger dictionary is
+joined by a shuffle on the piece, where AQE splits hot pieces; pieces that start no term are
+dropped before that shuffle.
 """
 
 from __future__ import annotations
@@ -60,38 +59,23 @@ def _nested_matches(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-# Above this many distinct terms shorter than q, they are matched by a nested-loop join
-# instead of an inline array test.
-MAX_INLINE_SHORT_TERMS = 2_000
-
-
 def _qgram_matches(docs: DataFrame, terms: DataFrame, q: int) -> DataFrame:
-    # One small job over the dictionary: its size (for the broadcast decision) and its terms
-    # shorter than q, collected as literals so every title is tested against them in the same
-    # pass that yields its grams.
-    n_terms, short = terms.agg(
-        F.count(F.lit(1)), F.collect_list(F.when(F.length("term") < q, F.col("term")))
+    # One small job over the dictionary: its size, for the broadcast decision, and its key
+    # lengths, at most q + 1 different values.
+    n_terms, lengths = terms.agg(
+        F.count(F.lit(1)), F.collect_set(F.least(F.length("term"), F.lit(q)))
     ).first()
-    if len(short) > MAX_INLINE_SHORT_TERMS:
-        long_only = _qgram_matches(docs, terms.where(F.length("term") >= q), q)
-        return long_only.unionByName(_nested_matches(docs, terms.where(F.length("term") < q)))
     title = F.col("_title_lc")
-    keys = title_grams(title, q)
-    if short:
-        found = F.filter(F.array(*[F.lit(t) for t in short]), lambda t: title.contains(t))
-        keys = F.concat(keys, found)
-    keyed = terms.select(
-        "term",
-        "copies",
-        F.when(F.length("term") >= q, F.substring("term", 1, q)).otherwise(F.col("term")).alias("_gram"),
-    )
-    exploded = docs.select("*", F.explode(keys).alias("_gram"))
-    keyed = F.broadcast(keyed) if n_terms <= runtime.BROADCAST_MAX_ROWS else keyed
-    return (
-        exploded.join(keyed, "_gram", "inner")
-        .where(title.contains(F.col("term")))
-        .drop("_gram")
-    )
+    pieces = [title_grams(title, k) if k else F.array(F.lit("")) for k in sorted(lengths)]
+    pieces = F.concat(*pieces) if pieces else F.array().cast("array<string>")
+    found = docs.select("*", F.explode(pieces).alias("_gram"))
+    keyed = terms.select("term", "copies", F.substring("term", 1, q).alias("_gram"))
+    if n_terms <= runtime.BROADCAST_MAX_ROWS:
+        keyed = F.broadcast(keyed)
+    else:
+        starts = runtime.broadcast_if_small(keyed.select("_gram").distinct(), runtime.BROADCAST_MAX_KEYS)
+        found = found.join(starts, "_gram", "left_semi")
+    return found.join(keyed, "_gram").where(title.contains(F.col("term"))).drop("_gram")
 
 
 def match_terms(

@@ -439,16 +439,15 @@ def mention_coverage_by_source(spark: SparkSession, tables_dir: str) -> DataFram
 def drug_pairs_same_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of distinct terms matched by one publication row, with the number of such rows.
 
-    Pairs are formed within one publication (a handful of terms per title) by a self-join of
-    its distinct matched terms on the row id, then counted with partial aggregation.
+    Each publication's terms are gathered once, as a sorted list the dictionary bounds, and its
+    pairs are read off that list; counts combine partially before their shuffle.
     """
     _, edges = matched_publications(spark, tables_dir)
-    per_pub = edges.select("pub_id", "drug").distinct()
-    a = per_pub.select("pub_id", F.col("drug").alias("drug_a"))
-    b = per_pub.select("pub_id", F.col("drug").alias("drug_b"))
+    per_publication = edges.groupBy("pub_id").agg(F.sort_array(F.collect_set("drug")).alias("terms"))
+    firsts = per_publication.select("terms", F.posexplode("terms").alias("i", "drug_a"))
+    later = F.slice("terms", F.col("i") + 2, F.size("terms"))
     return (
-        a.join(b, "pub_id")
-        .where(F.col("drug_a") < F.col("drug_b"))
+        firsts.select("drug_a", F.explode(later).alias("drug_b"))
         .groupBy("drug_a", "drug_b")
         .agg(F.count(F.lit(1)).alias("n_publications"))
     )

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # few hundred bytes, so this keeps a broadcast well under 100 MB per executor.
 BROADCAST_MAX_ROWS = 500_000
 
+# The same bound for rows that hold one key of a few characters.
+BROADCAST_MAX_KEYS = 2_000_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, read from the session.
@@ -41,6 +44,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/termweave/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back, for results that several steps read."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 

@@ -132,3 +132,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_thousands_of_titles_on_one_template(spark):
+    # Made-up titles: one long template with a number in its last word, so all are near copies.
+    stem = "phase two study of a new treatment for chronic pain in adult patients at site"
+    n = 1500
+    df = spark.createDataFrame([(f"{stem} {i}",) for i in range(n)], "title string")
+    pairs = similarity.near_duplicate_titles(df, 0.8)
+    words = len(stem.split()) + 1
+    shared, all_shingles = words - 3, words - 2
+    found = pairs.groupBy("similarity").count().collect()
+    assert [r["count"] for r in found] == [n * (n - 1) // 2]
+    assert found[0].similarity == pytest.approx(shared / (2 * all_shingles - shared))

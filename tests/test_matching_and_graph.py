@@ -84,6 +84,27 @@ def test_edges_do_not_depend_on_partitioning(pubs, drugs, partitions):
     assert Counter(tuple(r) for r in got.collect()) == brute_force(PUBS, DRUGS)
 
 
+def test_thousands_of_short_terms_match_in_one_join(spark):
+    letters = "abcdefghijklmno"
+    short = [("S", a + b + c) for a in letters for b in letters for c in letters] + [("S", "a"), ("S", "no")]
+    titles = [("Bad cabin of a king", "J", None, "pubmed"), ("no", "J", None, "pubmed"), ("xyz", "J", None, "pubmed")]
+    edges = matching.mention_edges(
+        spark.createDataFrame(titles, schemas.PUBLICATIONS), spark.createDataFrame(short, schemas.DRUGS)
+    )
+    assert Counter(tuple(r) for r in edges.collect()) == brute_force(titles, short)
+    assert "NestedLoop" not in edges._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_dictionary_too_large_to_broadcast(pubs, drugs, monkeypatch, max_keys):
+    monkeypatch.setattr(matching.runtime, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(matching.runtime, "BROADCAST_MAX_KEYS", max_keys)
+    edges = matching.mention_edges(pubs, drugs)
+    assert Counter(tuple(r) for r in edges.collect()) == brute_force(PUBS, DRUGS)
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan  # pieces that start no term go before the join
+
+
 def test_plan_has_no_python_or_cartesian(pubs, drugs):
     plan = matching.mention_edges(pubs, drugs)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
