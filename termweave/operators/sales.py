@@ -238,3 +238,61 @@ def calendar(spark, start: str, end: str) -> DataFrame:
     return spark.range(1).select(
         F.explode(F.sequence(as_date(start), as_date(end), F.expr("INTERVAL 1 DAY"))).alias("date")
     )
+
+
+def client_cohort_retention(purchases: DataFrame) -> DataFrame:
+    """``cohort, months_since, n_clients, cohort_size, retention``: clients buying again after their first month.
+
+    A client's cohort is the month of their earliest dated line; lines without date or client
+    take no part. Each client's distinct months are gathered in one shuffle that combines
+    partially, so a client holding a large share of the lines sends a few dozen values.
+    """
+    months = F.sort_array(F.collect_set(F.trunc("date", "month")))
+    clients = (
+        purchases.where(F.col("date").isNotNull() & F.col("client_id").isNotNull())
+        .groupBy("client_id")
+        .agg(months.alias("months"))
+        .select(F.element_at("months", 1).alias("cohort"), F.explode("months").alias("month"))
+    )
+    counts = clients.groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("n_clients"))
+    # Every client of a cohort buys in month 0.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_clients"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_clients") / F.col("cohort_size"))
+
+
+def revenue_reconciliation(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """``date, sales, repeated, unknown, multiplied, reported``: why joined revenue differs from sales.
+
+    ``sales`` counts each distinct line once, ``repeated`` is what repeated deliveries add,
+    ``unknown`` what lines of products missing from the catalogue hold, and ``multiplied`` what
+    products listed more than once add. ``reported`` is the sum that the joined reports show. A
+    line without price or quantity counts 0; lines without date form a row of their own.
+    """
+    lines = purchases.groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    listed = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_listed"))
+    known = lines.join(runtime.broadcast_if_small(listed), F.col("prod_id") == F.col("product_id"), "left")
+    once = F.coalesce(amount(), F.lit(0)).cast("decimal(38,2)")
+    parts = {
+        "sales": F.col("_once"),
+        "repeated": F.col("_all") - F.col("_once"),
+        "unknown": F.when(F.col("_listed").isNull(), F.col("_all")).otherwise(0),
+        "multiplied": F.when(F.col("_listed") > 1, F.col("_all") * (F.col("_listed") - 1)).otherwise(0),
+    }
+    sums = (
+        known.withColumn("_once", once)
+        .withColumn("_all", (F.col("_once") * F.col("_copies")).cast("decimal(38,2)"))
+        .groupBy("date")
+        .agg(*[F.sum(part.cast("decimal(38,2)")).alias(name) for name, part in parts.items()])
+    )
+    reported = F.col("sales") + F.col("repeated") - F.col("unknown") + F.col("multiplied")
+    return sums.withColumn("reported", reported.cast("decimal(38,2)"))
+
+
+def unexplained_days(reconciliation: DataFrame, daily: DataFrame) -> DataFrame:
+    """``date, reported, ventes`` of the days whose reconciled and reported revenue differ; absent counts as 0."""
+    days = reconciliation.where(F.col("date").isNotNull()).select("date", "reported")
+    zero = F.lit(0)
+    differs = F.coalesce("reported", zero) != F.coalesce("ventes", zero)
+    return days.join(daily.where(F.col("date").isNotNull()), "date", "full").where(differs)

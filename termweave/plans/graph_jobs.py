@@ -11,13 +11,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termweave import runtime, schemas
-from termweave.operators import cleaning, graph, journals, matching
+from termweave.operators import classification, cleaning, graph, journals, matching, spelling
 from termweave.plans import inputs
 from termweave.sources import graph_json, tables, text_files
 
@@ -453,6 +454,24 @@ def drug_pairs_same_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def atc_class_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class of the drug classification: its terms, those mentioned, and the publications mentioning them."""
+    _, edges = matched_publications(spark, tables_dir)
+    matches = runtime.stored(edges.select("pub_id", "drug"), "publication_terms")
+    return classification.class_mentions(inputs.drugs(spark, tables_dir), matches)
+
+
+def misspelled_mentions(spark: SparkSession, tables_dir: str, min_letters: int = spelling.MIN_LETTERS) -> DataFrame:
+    """Words of all publication titles, deliveries included, that misspell a term by one character."""
+    feeds = (
+        inputs.articles_csv(spark, tables_dir).select("title"),
+        inputs.articles_json(spark, tables_dir).select("title"),
+        inputs.trials(spark, tables_dir).select(F.col("scientific_title").alias("title")),
+        inputs.publication_deliveries(spark, tables_dir).select("title"),
+    )
+    return spelling.misspelled_mentions(reduce(DataFrame.union, feeds), inputs.drugs(spark, tables_dir), min_letters)
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of what each graph job returns, over the raw tables.
 
@@ -584,3 +603,17 @@ ranked AS (
     FROM counts
 )
 SELECT * FROM ranked WHERE rank <= 3"""
+
+ATC_CLASS_MENTIONS_SQL = _W + """,
+classes AS (
+    SELECT lower(drug) AS term, unnest(CASE
+        WHEN atccode IS NOT NULL AND regexp_full_match(atccode, '[A-Z][0-9]{2}[A-Z]{0,2}')
+        THEN list_distinct([atccode[:1], atccode[:3], atccode[:4], atccode[:5]])
+        ELSE [NULL] END) AS class_code
+    FROM drugs
+),
+numbered AS (SELECT row_number() OVER () AS n, title FROM publications WHERE title IS NOT NULL),
+matched AS (SELECT DISTINCT n, term FROM numbered JOIN (SELECT DISTINCT term FROM terms) ON contains(lower(title), term))
+SELECT class_code, CASE length(class_code) WHEN 1 THEN 1 WHEN 3 THEN 2 WHEN 4 THEN 3 WHEN 5 THEN 4 ELSE 0 END AS level,
+       count(DISTINCT c.term) AS n_terms, count(DISTINCT m.term) AS n_mentioned, count(DISTINCT m.n) AS n_publications
+FROM classes c LEFT JOIN matched m ON c.term = m.term GROUP BY class_code"""

@@ -33,6 +33,10 @@ def trials(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TRIALS_RAW).parquet(table_path(folder, "trials"))
 
 
+def publication_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "publication_deliveries"))
+
+
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "purchases"))
 

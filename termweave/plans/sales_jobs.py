@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from termweave import runtime
 from termweave.operators import cleaning, sales
 from termweave.plans import inputs
 
+logger = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return inputs.purchases(spark, tables_dir), inputs.products(spark, tables_dir)
@@ -84,6 +89,26 @@ def daily_revenue_forecast(
     )
 
 
+def client_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.client_cohort_retention(inputs.purchases(spark, tables_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and reported revenue of every day, with what makes them differ.
+
+    The report is stored and checked against the daily revenue of all dates; days that it does
+    not explain are logged as a warning.
+    """
+    purchases, products = _tables(spark, tables_dir)
+    report = runtime.stored(sales.revenue_reconciliation(purchases, products), "revenue_reconciliation")
+    daily = sales.grouped_revenue(sales.sales_product_join(purchases, products), "date", "ventes")
+    unexplained = sales.unexplained_days(report, daily)
+    n_days = unexplained.count()
+    if n_days:
+        logger.warning("%d days not explained, the first: %s", n_days, unexplained.orderBy("date").first())
+    return report
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of what each sales job returns, over the raw tables.
 
@@ -91,8 +116,6 @@ _LINES_2019 = """
 FROM purchases t JOIN product_nomenclature p ON t.prod_id = p.product_id
 WHERE t.date BETWEEN DATE '2019-01-01' AND DATE '2019-12-31'"""
 
-
-
 LINES_OF_2019_SQL = """
 SELECT * FROM purchases WHERE date BETWEEN DATE '2019-01-01' AND DATE '2019-12-31'"""
 
@@ -154,3 +177,26 @@ SELECT t.client_id,
        sum(CASE WHEN p.product_type = 'CUISINE' THEN t.prod_price * t.prod_qty ELSE 0 END) AS cuisine
 {_LINES_2019}
 GROUP BY t.client_id"""
+
+CLIENT_COHORT_RETENTION_SQL = """
+WITH bought AS (
+    SELECT DISTINCT client_id, date_trunc('month', date) AS month FROM purchases
+    WHERE date IS NOT NULL AND client_id IS NOT NULL
+),
+cohorts AS (SELECT client_id, min(month) AS cohort FROM bought GROUP BY client_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, datediff('month', cohort, month) AS months_since, count(*) AS n_clients,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM bought JOIN cohorts USING (client_id) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+
+REVENUE_RECONCILIATION_SQL = """
+WITH lines AS (SELECT *, coalesce(prod_price * prod_qty, 0) AS amount FROM purchases),
+distinct_sales AS (SELECT date, sum(amount) AS sales FROM (SELECT DISTINCT * FROM lines) GROUP BY date),
+listed AS (SELECT product_id, count(*) AS n FROM product_nomenclature GROUP BY product_id),
+every AS (
+    SELECT date, sum(amount) AS total, sum(CASE WHEN n IS NULL THEN amount ELSE 0 END) AS unknown,
+           sum(CASE WHEN n > 1 THEN amount * (n - 1) ELSE 0 END) AS multiplied
+    FROM lines LEFT JOIN listed ON prod_id = product_id GROUP BY date
+)
+SELECT e.date, sales, total - sales AS repeated, unknown, multiplied, total - unknown + multiplied AS reported
+FROM every e JOIN distinct_sales d ON e.date IS NOT DISTINCT FROM d.date"""

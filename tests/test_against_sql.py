@@ -71,6 +71,9 @@ CASES = {
     "dedup_purchases": (S.dedup_purchases, S.DISTINCT_PURCHASES_SQL, False),
     "monthly_category_revenue_rollup": (S.monthly_category_revenue_rollup, S.MONTHLY_CATEGORY_ROLLUP_SQL, False),
     "top_clients_per_category": (S.top_clients_per_category, S.TOP_CLIENTS_PER_CATEGORY_SQL, False),
+    "client_cohort_retention": (S.client_cohort_retention, S.CLIENT_COHORT_RETENTION_SQL, False),
+    "revenue_reconciliation": (S.revenue_reconciliation, S.REVENUE_RECONCILIATION_SQL, False),
+    "atc_class_mentions": (G.atc_class_mentions, G.ATC_CLASS_MENTIONS_SQL, False),
     "category_revenue_pivot": (S.category_revenue_pivot, S.CATEGORY_PIVOT_SQL, False),
 }
 
