@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import runtime
-from termweave.operators import cleaning, sales
+from termweave.operators import baskets, cleaning, sales
 from termweave.plans import inputs
 
 logger = logging.getLogger(__name__)
@@ -49,6 +50,13 @@ def unknown_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.unknown_product_lines(*_tables(spark, tables_dir))
 
 
+def basket_association_rules(
+    spark: SparkSession, tables_dir: str, min_support: Fraction = baskets.MIN_SUPPORT
+) -> DataFrame:
+    """Which products are bought together, over all orders."""
+    return baskets.association_rules(inputs.purchases(spark, tables_dir), min_support)
+
+
 def dedup_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedup_rows(inputs.purchases(spark, tables_dir))
 

@@ -109,7 +109,7 @@ class VersionedTable:
             # Buckets that received rows, from the folder listing (no job).
             written = {
                 int(m.group(1))
-                for f in self.spark.read.parquet(folder).inputFiles()
+                for f in self._read([folder]).inputFiles()
                 if (m := re.search(r"/_bucket=(\d+)/", f))
             }
             for b in touched:
