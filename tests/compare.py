@@ -26,13 +26,13 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return ("num", round(float(v), 6))
+        return ("decimal", v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
         return ("num", float(f"{v:.9g}"))
     if isinstance(v, int):
-        return ("num", float(v)) if abs(v) < 2**53 else ("int", v)
+        return ("int", v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
