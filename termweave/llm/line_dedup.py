@@ -8,9 +8,10 @@ and the edit distance is verified.
 
 Variants of whole lines would outnumber the text. An edit touches one quarter of a line, so the
 other three quarters form an exact key first, and only lines that share such a key with another
-line emit variants, of that quarter alone.
+line emit variants, of that quarter alone. Lines too short to be cut emit the few variants of the
+whole line.
 
-Lines shorter than ``MIN_CHARS`` characters always stay: headings and marks repeat by design.
+Lines of any length are compared; only lines without a word always stay, as they set paragraphs apart.
 Everything runs as built-in column functions. A null text has no lines, and rows without a
 ``doc_id`` keep all of theirs. Rows that share a ``doc_id`` count as one document.
 """
@@ -21,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import documents, stored
+from termweave.llm.columns import WORD_BREAKS, documents, stored
 from termweave.runtime import broadcast_if_small
 
-MIN_CHARS = 20
 QUARTERS = 4
 # Lengths are rounded down to this step, so that most lines one character apart are cut alike.
+# Lines shorter than one step are not cut.
 LENGTH_STEP = 16
 
 
@@ -75,12 +76,20 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     ``lines`` has one row per distinct line: ``line_key, line, first``, the first place where it
     stands.
     """
-    pieces = lines.select("line_key", "first", F.explode(quarters(F.col("line"))).alias("piece")).select(
-        "line_key", "first", "piece.*"
+    length = F.char_length("line")
+    pieces = (
+        lines.where(length >= LENGTH_STEP)
+        .select("line_key", "first", F.explode(quarters(F.col("line"))).alias("piece"))
+        .select("line_key", "first", "piece.*")
     )
     shared = stored(pieces.groupBy("rest").agg(F.count("*").alias("lines")).where("lines > 1").select("rest"), "quarters")
+    # Lines of exactly one step take both ways, to meet shorter and longer ones.
+    whole = lines.where(length <= LENGTH_STEP).select(
+        "line_key", "first", F.lit(0).cast("long").alias("rest"), F.col("line").alias("quarter")
+    )
     variants = (
         pieces.join(broadcast_if_small(shared), "rest")
+        .unionByName(whole)
         .select("line_key", "first", "quarter", "rest", F.explode(deletions(F.col("quarter"))).alias("v"))
         .select("line_key", "first", "quarter", "v.at", F.xxhash64("rest", "v.variant").alias("variant"))
     )
@@ -104,7 +113,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     placed = (
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .where(F.char_length("line") >= MIN_CHARS)
+        .where(F.ltrim("line", F.lit(WORD_BREAKS)) != "")
         .select(F.struct("doc_id", "line_number").alias("place"), "line")
     )
     key = F.unhex(F.md5("line"))

@@ -100,6 +100,7 @@ def one_edit_apart(a, b):
 def test_repeated_lines_match_brute_force(spark):
     pick = random.Random(3)
     bases = ["".join(pick.choice("abc é") for _ in range(pick.randrange(18, 60))) for _ in range(40)]
+    bases += ["".join(pick.choice("abcdefgh é") for _ in range(size)) for size in range(1, 21) for _ in range(2)]
 
     def edited(line):
         for _ in range(pick.choice([0, 1, 1, 2])):
@@ -107,11 +108,11 @@ def test_repeated_lines_match_brute_force(spark):
             line = line[:at] + pick.choice(["", "a", "b"]) + line[at + cut :]
         return line
 
-    rows = [(i, "\n".join(edited(pick.choice(bases)) for _ in range(pick.randrange(6)))) for i in range(150)]
+    rows = [(i, "\n".join(edited(pick.choice(bases)) for _ in range(pick.randrange(6)))) for i in range(300)]
     seen, want = [], {}
     for i, text in rows:
         for number, line in enumerate(text.split("\n")):
-            if len(line) >= line_dedup.MIN_CHARS:
+            if WORD.search(line):
                 if any(line == other or one_edit_apart(line, other) for other in seen):
                     want.setdefault(i, []).append(number)
                 seen.append(line)
@@ -121,3 +122,11 @@ def test_repeated_lines_match_brute_force(spark):
     assert cleaned[None] == bases[0] and cleaned[999] is None
     for i, text in rows:
         assert cleaned[i] == "\n".join(l for n, l in enumerate(text.split("\n")) if n not in want.get(i, []))
+
+
+def test_short_lines_are_compared_and_blank_ones_stay(spark):
+    # One edit apart, at and around the length from which lines are cut.
+    pairs = [(mark * size, mark * (size + 1)) for mark, size in zip("abcdef", (3, 14, 15, 16, 17, 19))]
+    earlier, later = zip(("Menu", "Menu"), ("Contents", "Content5"), *pairs)
+    docs = spark.createDataFrame([(1, "\n".join(["", " \t", *earlier])), (2, "\n".join(["", " \t", *later]))], DOCS)
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, list(range(2, 10)))]
