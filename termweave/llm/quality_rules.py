@@ -38,7 +38,7 @@ class Rule(NamedTuple):
 MIN_WORDS = 50
 RULES = (
     # length
-    Rule("n_words", MIN_WORDS, 1_000_000),
+    Rule("n_words", MIN_WORDS, None),
     Rule("chars_per_word", 3.0, 10.0),
     # symbols, stop words and repetition, per word
     Rule("symbol_ratio", None, 0.1),
