@@ -5,6 +5,9 @@ The index is a Parquet table with one row per distinct text (``digest``, ``keep_
 row per digest, then a sort-merge anti-join keeps the digests the index lacks, and those are
 appended. The index side of that join is read bucket by bucket without a shuffle.
 
+Every digest is stored with the name of its delivery, and a delivery is only compared with others.
+So one that broke off after its digests were stored can be repeated and keeps the same documents.
+
 Texts are equal when they are identical after lower-casing A-Z; a null text counts as empty.
 Of equal texts in one delivery the row with the largest ``doc_id`` stays; a text that the index
 holds from an earlier delivery is dropped entirely. Rows that repeat both ``doc_id`` and text
@@ -14,6 +17,7 @@ are copies of each other: one of them stays. A null ``doc_id`` ranks below every
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +44,26 @@ class DigestIndex:
         self.spark, self.buckets = spark, buckets
         self.table = f"digest_index_{hashlib.md5(path.encode()).hexdigest()}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, group_size BIGINT) "
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, group_size BIGINT, delivery STRING) "
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def append(self, groups: DataFrame) -> None:
-        """Add rows of new digests; one file per bucket."""
-        groups.select("digest", "keep_id", "group_size").repartition(self.buckets, "digest").write.insertInto(self.table)
+    def append(self, groups: DataFrame, delivery: str) -> None:
+        """Add rows of new digests; one file per bucket. What an earlier attempt has added is left out."""
+        added = self.read().where(F.col("delivery") == delivery).select("digest").hint("merge")
+        lacking = groups.join(added, "digest", "left_anti")
+        lacking.select("digest", "keep_id", "group_size", F.lit(delivery)).repartition(self.buckets, "digest").write.insertInto(self.table)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, delivery: str | None = None) -> DataFrame:
     """One row per document, dropped ones too, after adding the new texts to the index.
 
+    ``delivery`` names the documents, so that they can be given again after a failure; without a
+    name they count as a new delivery every time.
+
     Returns ``doc_id, keep_id, group_size, kept, digest``: the document that stays for this
     text, the number of rows of this delivery with the text, and whether this row stays.
     """
@@ -71,8 +80,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
     )
     groups = stored(groups.select("digest", F.col("last.doc_id").alias("keep_id"), "last.row", "group_size"), "digest_groups")
-    fresh = stored(groups.join(index.read().select("digest").hint("merge"), "digest", "left_anti"), "new_digests")
-    index.append(fresh)
+    delivery = delivery or uuid.uuid4().hex
+    others = index.read().where(F.col("delivery") != delivery).select("digest").hint("merge")
+    fresh = stored(groups.join(others, "digest", "left_anti"), "new_digests")
+    index.append(fresh, delivery)
     earlier = index.read().select("digest", F.col("keep_id").alias("indexed_id"))
     # Only a row of a new digest can stay; every other digest was delivered before.
     verdicts = groups.join(earlier, "digest").join(
@@ -83,9 +94,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     ).select("doc_id", "keep_id", "group_size", F.coalesce(F.col("row") == F.col("stays"), F.lit(False)).alias("kept"), "digest")
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_copies(docs: DataFrame, index: DigestIndex, delivery: str | None = None) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = deduplicate(docs, index).where("kept").select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
+    kept = deduplicate(docs, index, delivery).where("kept").select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
     keyed = docs.withColumn("__text_digest", text_digest(F.col("text")))
     matched = keyed.join(
         kept, keyed["doc_id"].eqNullSafe(kept["__id"]) & (keyed["__text_digest"] == kept["__digest"]), "left_semi"

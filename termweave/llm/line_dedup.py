@@ -1,7 +1,8 @@
 """Line de-duplication by a deletion-neighbourhood join.
 
-A line is dropped when an earlier line of the corpus is equal to it or at most one edit away (a
-character inserted, deleted or replaced). Earlier means a smaller ``doc_id``, then a smaller line
+A line is dropped when an earlier line of the corpus is equal to it, or one edit away (a character
+inserted, deleted or replaced) and both are long enough for that to be no real difference: ten
+characters by default. ``Page 1`` and ``Page 2`` both stay. Earlier means a smaller ``doc_id``, then a smaller line
 number. Two lines are one edit apart only if deleting one character from one or both makes them
 equal, so lines emit all their one-deletion variants as hashed keys, equal variants are joined,
 and the edit distance is verified.
@@ -11,7 +12,8 @@ other three quarters form an exact key first, and only lines that share such a k
 line emit variants, of that quarter alone. Lines too short to be cut emit the few variants of the
 whole line.
 
-Lines of any length are compared; only lines without a word always stay, as they set paragraphs apart.
+Equal lines of any length are repeats; only lines without a word always stay, as they set paragraphs
+apart.
 Everything runs as built-in column functions. A null text has no lines, and rows without a
 ``doc_id`` keep all of theirs. Rows that share a ``doc_id`` count as one document.
 """
@@ -29,32 +31,35 @@ QUARTERS = 4
 # Lengths are rounded down to this step, so that most lines one character apart are cut alike.
 # Lines shorter than one step are not cut.
 LENGTH_STEP = 16
+# Lines one edit apart are copies from this length on: at most one edit for so many characters.
+CHARS_PER_EDIT = 10
 
 
-def quarters(line: Column) -> Column:
-    """For each quarter of a line the hash of everything else, and the quarter itself.
+def cut_length(line: Column, shorter: Column | int) -> Column:
+    """The length by which a line is cut: its own, or (``shorter`` 1) the next smaller one, rounded down."""
+    length = F.char_length(line) - shorter
+    return F.greatest(length - length % LENGTH_STEP, F.lit(LENGTH_STEP))
+
+
+def quarter(line: Column, size: Column, number: Column | int) -> tuple[Column, Column]:
+    """Where a quarter of a line starts, counted from 0, and how many characters stand behind it."""
+    before = F.floor(size * number / QUARTERS).cast("int")
+    return before, size - F.floor(size * (number + 1) / QUARTERS).cast("int")
+
+
+def rest_hashes(line: Column) -> Column:
+    """For each quarter of a line the hash of everything else; null for lines that are not cut.
 
     A line whose length is a multiple of the step is also cut like the next shorter length.
     """
-    length = F.char_length(line)
-    rounded = F.array_distinct(
-        F.array(*(F.greatest(n - n % LENGTH_STEP, F.lit(LENGTH_STEP)) for n in (length, length - 1)))
-    )
-
-    def cut(size: Column) -> Column:
-        def piece(number: int) -> Column:
-            before = F.floor(size * number / QUARTERS).cast("int")
-            after = size - F.floor(size * (number + 1) / QUARTERS).cast("int")
-            return F.struct(
-                F.xxhash64(
-                    size, F.lit(number), F.substr(line, F.lit(1), before), F.substr(line, length - after + 1, after)
-                ).alias("rest"),
-                F.substr(line, before + 1, length - before - after).alias("quarter"),
-            )
 
-        return F.array(*(piece(number) for number in range(QUARTERS)))
+    def rest(size: Column, number: int) -> Column:
+        before, after = quarter(line, size, number)
+        return F.xxhash64(size, F.lit(number), F.substr(line, F.lit(1), before), F.right(line, after))
 
-    return F.flatten(F.transform(rounded, cut))
+    own, next_shorter = (F.array(*(rest(cut_length(line, k), n) for n in range(QUARTERS))) for k in (0, 1))
+    both = (F.char_length(line) % LENGTH_STEP == 0) & (F.char_length(line) > LENGTH_STEP)
+    return F.when(both, F.concat(own, next_shorter)).when(F.char_length(line) >= LENGTH_STEP, own)
 
 
 def deletions(text: Column) -> Column:
@@ -70,26 +75,32 @@ def deletions(text: Column) -> Column:
     )
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
+def near_repeats(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """Distinct lines with an earlier line one edit away: ``line_key``.
 
-    ``lines`` has one row per distinct line: ``line_key, line, first``, the first place where it
-    stands.
+    ``lines`` has one row per distinct line: ``line_key, line, rests, first``, with the hashes of
+    :func:`rest_hashes` and the first place where it stands. Both lines must have at least
+    ``chars_per_edit`` characters.
     """
-    length = F.char_length("line")
-    pieces = (
-        lines.where(length >= LENGTH_STEP)
-        .select("line_key", "first", F.explode(quarters(F.col("line"))).alias("piece"))
-        .select("line_key", "first", "piece.*")
+    line = F.col("line")
+    length = F.char_length(line)
+    long_enough = lines.where(length >= chars_per_edit)
+    hashes = long_enough.select(F.explode("rests").alias("rest"))
+    shared = stored(hashes.groupBy("rest").agg(F.count("*").alias("lines")).where("lines > 1").select("rest"), "quarters")
+    # Only lines that share a hash with another are cut.
+    size, number = cut_length(line, F.floor(F.col("at") / QUARTERS)), F.col("at") % QUARTERS
+    before, after = quarter(line, size, number)
+    cut = (
+        long_enough.select("line_key", "first", "line", F.posexplode("rests").alias("at", "rest"))
+        .join(broadcast_if_small(shared), "rest")
+        .select("line_key", "first", "rest", F.substr(line, before + 1, length - before - after).alias("quarter"))
     )
-    shared = stored(pieces.groupBy("rest").agg(F.count("*").alias("lines")).where("lines > 1").select("rest"), "quarters")
     # Lines of exactly one step take both ways, to meet shorter and longer ones.
-    whole = lines.where(length <= LENGTH_STEP).select(
-        "line_key", "first", F.lit(0).cast("long").alias("rest"), F.col("line").alias("quarter")
+    whole = long_enough.where(length <= LENGTH_STEP).select(
+        "line_key", "first", F.lit(0).cast("long").alias("rest"), line.alias("quarter")
     )
     variants = (
-        pieces.join(broadcast_if_small(shared), "rest")
-        .unionByName(whole)
+        cut.unionByName(whole)
         .select("line_key", "first", "quarter", "rest", F.explode(deletions(F.col("quarter"))).alias("v"))
         .select("line_key", "first", "quarter", "v.at", F.xxhash64("rest", "v.variant").alias("variant"))
     )
@@ -108,7 +119,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     return compared.where(earlier("replaced") | earlier("inserted")).select("line_key").distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """Documents that lose lines: ``doc_id, dropped_lines``, the numbers of these lines from 0 on."""
     placed = (
         docs.where("doc_id IS NOT NULL")
@@ -118,28 +129,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     key = F.unhex(F.md5("line"))
     distinct = stored(
-        placed.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies")).withColumn("line_key", key),
+        placed.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies")).select(
+            "*", key.alias("line_key"), rest_hashes(F.col("line")).alias("rests")
+        ),
         "distinct_lines",
     )
-    near = near_repeats(distinct).withColumn("near", F.lit(True))
-    decided = (
+    near = near_repeats(distinct, chars_per_edit).withColumn("near", F.lit(True))
+    decided = stored(
         distinct.select("line_key", "first", "copies")
         .join(near, "line_key", "left")
         .where("copies > 1 OR near")
-        .select("line_key", "first", F.coalesce("near", F.lit(False)).alias("near"))
+        .select("line_key", "first", F.coalesce("near", F.lit(False)).alias("near")),
+        "repeated_lines",
     )
     return (
         placed.select("place", key.alias("line_key"))
-        .join(decided, "line_key")
+        .join(broadcast_if_small(decided), "line_key")
         .where("near OR place != first")
         .groupBy("place.doc_id")
         .agg(F.array_sort(F.collect_set("place.line_number")).alias("dropped_lines"))
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """The documents with all their columns, their texts without the repeated lines."""
-    dropped = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("dropped_lines").alias("__dropped"))
+    dropped = repeated_lines(docs, chars_per_edit).select(F.col("doc_id").alias("__id"), F.col("dropped_lines").alias("__dropped"))
     kept = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("__dropped", number))
     return (
         docs.join(dropped, docs["doc_id"] == dropped["__id"], "left")

@@ -113,7 +113,7 @@ def test_repeated_lines_match_brute_force(spark):
     for i, text in rows:
         for number, line in enumerate(text.split("\n")):
             if WORD.search(line):
-                if any(line == other or one_edit_apart(line, other) for other in seen):
+                if any(line == other or min(len(line), len(other)) >= 10 and one_edit_apart(line, other) for other in seen):
                     want.setdefault(i, []).append(number)
                 seen.append(line)
     docs = spark.createDataFrame([*rows, (None, bases[0]), (999, None)], DOCS)
@@ -124,9 +124,22 @@ def test_repeated_lines_match_brute_force(spark):
         assert cleaned[i] == "\n".join(l for n, l in enumerate(text.split("\n")) if n not in want.get(i, []))
 
 
-def test_short_lines_are_compared_and_blank_ones_stay(spark):
+def test_short_lines_are_copies_only_when_equal(spark):
     # One edit apart, at and around the length from which lines are cut.
-    pairs = [(mark * size, mark * (size + 1)) for mark, size in zip("abcdef", (3, 14, 15, 16, 17, 19))]
-    earlier, later = zip(("Menu", "Menu"), ("Contents", "Content5"), *pairs)
+    pairs = [(mark * size, mark * (size + 1)) for mark, size in zip("abcdef", (10, 14, 15, 16, 17, 19))]
+    different = [("{", "}"), ("x = 1", "x = 2"), ("No", "Go"), ("Page 1", "Page 2"), ("g" * 9, "g" * 10)]
+    earlier, later = zip(("Menu", "Menu"), ("Contents: a", "Contents: b"), *pairs, *different)
     docs = spark.createDataFrame([(1, "\n".join(["", " \t", *earlier])), (2, "\n".join(["", " \t", *later]))], DOCS)
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, list(range(2, 10)))]
+    assert line_dedup.repeated_lines(docs.where("1 = 0")).count() == 0
+
+
+def test_a_repeated_delivery_keeps_the_same_documents(spark):
+    index = new_index(spark)
+    first = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], DOCS)
+    second = spark.createDataFrame([(4, "b"), (5, "c"), (6, "C")], DOCS)
+    for _ in range(2):
+        assert {r.doc_id for r in exact_dedup.drop_copies(first, index, "monday").collect()} == {2, 3}
+    for _ in range(2):
+        assert {r.doc_id for r in exact_dedup.drop_copies(second, index, "tuesday").collect()} == {6}
+    assert index.read().count() == 3
