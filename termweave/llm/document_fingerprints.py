@@ -34,7 +34,7 @@ from pyspark.sql.types import DoubleType, StringType
 from termweave.llm.near_duplicates import BASE, BYTE_CODES, mixed
 
 LEVELS = (2, 3, 4)
-COORDINATES = 32  # for each level, 16 bits each
+COORDINATES = 32  # for each level, one byte each
 PIECE_BYTES = 1 << 20
 TOSSES = 4
 
@@ -116,14 +116,14 @@ def sketched(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @F.arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
-    """The fingerprint of each text: four hexadecimal digits for each level and coordinate."""
+    """The fingerprint of each text: two hexadecimal digits for each level and coordinate."""
     smallest = np.full((len(texts), len(LEVELS), COORDINATES), np.iinfo(np.uint64).max)
     filled = np.zeros(len(texts), bool)
     for numbers, found in sketched(texts):
         np.minimum.at(smallest, numbers, found)
         filled[numbers] = True
     # The middle bits: the smallest numbers agree in their highest, and odd factors keep the lowest.
-    digits = (smallest >> np.uint64(24)).astype(">u2")
+    digits = (smallest >> np.uint64(24)).astype(np.uint8)
     return pa.array([row.tobytes().hex() if full else "" for row, full in zip(digits, filled)], pa.string())
 
 
@@ -131,11 +131,11 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """How alike two fingerprints are: 1 for equal ones, near 0 for unrelated texts; null counts as empty."""
     size = len(LEVELS) * COORDINATES
-    blank = {0: "0" * 4 * size, 1: "f" * 4 * size}
+    blank = {0: "0" * 2 * size, 1: "f" * 2 * size}
 
     def numbers(column: pa.Array, side: int) -> np.ndarray:
         text = "".join(value or blank[side] for value in column.to_pylist())
-        return np.frombuffer(bytes.fromhex(text), np.uint16).reshape(-1, size)
+        return np.frombuffer(bytes.fromhex(text), np.uint8).reshape(-1, size)
 
     shared = (numbers(left, 0) == numbers(right, 1)).mean(axis=1)
     both_empty = np.array([not a and not b for a, b in zip(left.to_pylist(), right.to_pylist())], bool)

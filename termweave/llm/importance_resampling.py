@@ -7,8 +7,8 @@ samples k documents without replacement, in proportion to their importance.
 
 The target are the documents labelled good, and the sample is as large as their share of the
 labelled documents suggests, unless ``share`` says otherwise. Both models count every document.
-Texts without words have weight 0. Without any good label all weights are 0 and the sample is
-uniform. Rows with equal keys are ordered by ``doc_id``, nulls last.
+Texts without words have weight 0. Without any label all documents stay; when there are labels but
+no good one, none does. Rows with equal keys are ordered by ``doc_id``, nulls last.
 """
 
 from __future__ import annotations
@@ -109,7 +109,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
     texts = docs.select("doc_id", "text")
     ratios = log_ratios(texts, labels.where("quality = 1"))
     if share is None:
-        share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()[0] or 1.0
+        labelled_good = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()[0]
+        share = 1.0 if labelled_good is None else labelled_good
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(2.0**53)
     keys = texts.select("doc_id", weigher(docs.sparkSession, ratios)("text").alias("log_weight")).withColumn(
         "key", F.col("log_weight") - F.ln(-F.ln(uniform))

@@ -32,17 +32,19 @@ RIDGE = 1e-3
 TEXTS_AT_ONCE = 128
 UNKNOWN = "und"
 
-# Letters count in lower case, all other ASCII characters as a break; UTF-8 bytes above ASCII stay.
-SYMBOLS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], np.uint64)
+# ASCII characters other than letters count as a break.
+IS_BREAK = np.array([not chr(c).isalpha() for c in range(128)])
+CODE_POINTS = 0x110000
 
 
 def ngram_presence(text: str) -> np.ndarray:
-    """Which hashed n-grams a text contains."""
+    """Which hashed n-grams the text contains, in lower case."""
     present = np.zeros(1 << HASH_BITS, bool)
-    symbols = SYMBOLS[np.frombuffer(text.encode(), np.uint8)]
+    symbols = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    symbols[IS_BREAK[np.minimum(symbols, 127)] & (symbols < 128)] = 32
     codes = np.zeros(len(symbols) + 1, np.uint64)
     for length in range(1, min(LONGEST_NGRAM, len(symbols)) + 1):
-        codes = codes[:-1] * np.uint64(257) + symbols[length - 1 :] + np.uint64(1)
+        codes = codes[:-1] * np.uint64(CODE_POINTS + 1) + symbols[length - 1 :] + np.uint64(1)
         present[(codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)] = True
     return present
 

@@ -58,7 +58,7 @@ def test_fingerprints_of_odd_texts(spark, monkeypatch):
     ).withColumn("near", fingerprints.likeness("a", "b"))
     got = {row.doc_id: row for row in shown.collect()}
     assert [got[i].near for i in (1, 2, 3, 4, 5, 9)] == [1, 1, 0, 1, 1, 1]
-    assert got[2].a == got[3].a == "" and len(got[1].a) == len(got[4].a) == 4 * 3 * fingerprints.COORDINATES
+    assert got[2].a == got[3].a == "" and len(got[1].a) == len(got[4].a) == 2 * 3 * fingerprints.COORDINATES
     # Half the text in common is a third of all phrases; short phrases also meet by chance.
     assert 0.2 < got[6].near < 0.6 and got[7].near < 0.15
     assert shown.where("1 = 0").select(F.max("near")).first()[0] is None

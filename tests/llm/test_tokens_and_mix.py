@@ -70,6 +70,15 @@ def test_copies_follow_the_poisson_distribution(spark):
     assert abs(seen[1] - 0.2707) < 0.02 and abs(seen[2] - 0.2707) < 0.02 and abs(seen[4] - 0.0902) < 0.015
 
 
+def test_tiny_sources_show_their_rate_and_can_be_bounded(spark):
+    docs = spark.range(2001).selectExpr("id AS doc_id", "repeat('x', if(id = 0, 10, 2000)) AS text", "if(id = 0, 'tiny', 'large') AS source")
+    tiny = source_mix.replicate(docs).where("source = 'tiny'").collect()
+    rate = tiny[0].mix_rate
+    assert rate > 500 and abs(len(tiny) - rate) < 6 * rate**0.5
+    bounded = source_mix.replicate(docs, max_rate=5).where("source = 'tiny'").collect()
+    assert len(bounded) < 25 and {row.mix_rate for row in bounded} <= {5.0}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, vocabularies, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 150")
     nothing = spark.createDataFrame([(None, None, None, None, None)], docs.schema)
