@@ -63,7 +63,7 @@ def drug_journal_pagerank(
     Each link becomes two arcs carrying ``1 / degree`` of their source; one step joins the
     arcs with the current scores once and sums per destination, so steps chain linearly.
     Every ``check_every`` steps the scores are checkpointed and iteration stops once one
-    step changes no score by more than ``tolerance`` times the teleport share.
+    step changes no score by more than ``tolerance`` times that score.
     """
     links = drug_journal_pairs(edges)
     drug_deg = links.groupBy("drug").agg(F.count(F.lit(1)).alias("dd"))
@@ -112,10 +112,10 @@ def drug_journal_pagerank(
         delta = (
             current.alias("c")
             .join(previous.alias("p"), ["node", "kind"])
-            .agg(F.max(F.abs(F.col("c.score") - F.col("p.score"))))
+            .agg(F.max(F.abs(F.col("c.score") - F.col("p.score")) / F.col("c.score")))
             .first()[0]
         )
         scores = current
-        if delta is None or delta < tolerance * base:
+        if delta is None or delta < tolerance:
             break
     return scores.select("node", "kind", "score")

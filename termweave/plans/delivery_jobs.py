@@ -1,8 +1,8 @@
 """Jobs that follow publication deliveries one after another and keep stored tables right.
 
 Deliveries are applied in the order of their numbers, each run taking the next few. A run commits
-under the number of its last delivery, so one that is started again after a failure, or is given
-deliveries it has already seen, changes nothing.
+under the number of its last delivery, and every table takes only deliveries after the last it
+holds: starting again after a failure, or after more deliveries have come, repeats none.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ DELIVERY_COUNTS = T.StructType(
 )
 
 
+def after(deliveries: DataFrame, last: int) -> DataFrame:
+    return deliveries.where(F.col("delivery_id") > last)
+
+
 def runs(deliveries: DataFrame, per_run: int) -> list[tuple[int, DataFrame]]:
     """The deliveries in order, ``per_run`` at a time, each with the number of its last delivery.
 
@@ -59,7 +63,8 @@ def corrected_mention_graph(
     """
     drugs = inputs.drugs(spark, tables_dir)
     edges = VersionedTable(spark, store or runtime.scratch_path(spark, "current_edges"), DELIVERED_EDGES, ["source", "id"])
-    for last, arrived in runs(inputs.publication_deliveries(spark, tables_dir), per_run):
+    deliveries = inputs.publication_deliveries(spark, tables_dir)
+    for last, arrived in runs(after(deliveries, edges.last_version()), per_run):
         edges.apply(last, arrived, lambda stored: D.replace_delivered(stored, arrived, drugs))
     return graph.mention_graph(edges.current())
 
@@ -72,8 +77,10 @@ def mention_edges_by_batch_audit(
     store = store or runtime.scratch_path(spark, "delivery_audit")
     edges = VersionedTable(spark, f"{store}/edges", DELIVERED_EDGES, ["delivery_id"])
     counts = VersionedTable(spark, f"{store}/counts", DELIVERY_COUNTS, ["delivery_id"])
-    for last, arrived in runs(deliveries, per_run):
-        edges.apply(last, arrived, lambda stored: stored.unionByName(D.delivered_edges(arrived, drugs)))
+    for last, arrived in runs(after(deliveries, counts.last_version()), per_run):
+        # After a failure between the two tables the edges are ahead of the counts.
+        lacking = after(arrived, edges.last_version())
+        edges.apply(last, lacking, lambda stored: stored.unionByName(D.delivered_edges(lacking, drugs)))
         counts.apply(last, arrived, lambda stored: stored.unionByName(D.delivery_counts(arrived, edges.current())))
     recorded = counts.current()
     report_difference(recorded, D.delivered_edges(deliveries, drugs))

@@ -4,14 +4,15 @@ Every column is read as text: no type inference, so ``000000000123`` keeps its z
 
 CSV columns are bound by header name, not position. Spark's CSV reader applies one schema
 by position to every file, so files whose headers are ordered differently would be silently
-misaligned. The reader therefore groups the files by header layout (one small read of each
-file's first line), reads each layout with a schema in its own order, and unites the groups
-by name. Layouts are few (one per producer version), so this adds a handful of scans at most.
+misaligned. The reader therefore groups the files by header layout (the driver reads each
+file's first line, without a Spark job), reads each layout with a schema in its own order, and
+unites the groups by name. Layouts are few (one per producer version), so this adds a handful of scans at most.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import csv
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from functools import reduce
@@ -30,12 +31,28 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     """The data files under ``paths`` (files or folders), from Spark's own file listing."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return sorted(spark.read.text(paths).inputFiles())
+    # The listing gives encoded addresses; readers take plain paths.
+    hadoop, java = spark._jvm.org.apache.hadoop.fs, spark._jvm.java
+    return sorted(hadoop.Path(java.net.URI(file)).toString() for file in spark.read.text(paths).inputFiles())
 
 
-def csv_header(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
-    """Column names of one CSV file's header row."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).csv(path).columns
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of one CSV file's header row, which alone is read, through Hadoop's file system.
+
+    Names that are missing or stand twice cannot be asked for: they get their position behind them.
+    """
+    hadoop, io, settings = spark._jvm.org.apache.hadoop, spark._jvm.java.io, spark._jsc.hadoopConfiguration()
+    file = hadoop.fs.Path(path)
+    stream = file.getFileSystem(settings).open(file)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(file)
+        text = io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = iter(io.BufferedReader(text).readLine, None)
+        header = next(csv.reader(line.removeprefix("\ufeff") + "\n" for line in lines if line), [])
+    finally:
+        stream.close()
+    often = Counter(name.lower() for name in header)
+    return [name if name and often[name.lower()] == 1 else f"{name}_{place}" for place, name in enumerate(header)]
 
 
 def read_csv_text(
@@ -51,12 +68,12 @@ def read_csv_text(
     inside values are kept.
     """
     files = list_files(spark, paths)
-    # One small job per file reads only its first line; the jobs run concurrently.
     with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
-        headers = list(pool.map(lambda f: tuple(csv_header(spark, f, multi_line)), files))
+        headers = list(pool.map(lambda f: tuple(csv_header(spark, f)), files))
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for f, header in zip(files, headers):
-        layouts[header].append(f)
+        if header:  # an empty file has no rows
+            layouts[header].append(f)
     if not layouts:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     parts = []

@@ -26,6 +26,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("bucket", T.IntegerType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("writer", T.StringType()),
     ]
 )
 
@@ -49,8 +50,8 @@ class VersionedTable:
         self.schema = schema
         self.keys = list(keys)
         self.buckets = buckets
-        # Last committed version and its bucket folders, as this writer knows them.
-        self._last: tuple[int, dict[int, str]] | None = None
+        # Last committed version, its bucket folders and who wrote it, as far as known here.
+        self._last: tuple[int, dict[int, str], str | None] | None = None
 
     @property
     def _log(self) -> str:
@@ -59,23 +60,23 @@ class VersionedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _committed(self) -> tuple[int, dict[int, str]]:
+    def _committed(self) -> tuple[int, dict[int, str], str | None]:
         if self._last is None:
             self._last = self._read_last_manifest()
         return self._last
 
-    def _read_last_manifest(self) -> tuple[int, dict[int, str]]:
+    def _read_last_manifest(self) -> tuple[int, dict[int, str], str | None]:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
             top = log.agg(F.max("version")).first()[0]
         except Exception as err:  # no manifest yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return -1, {}
+                return -1, {}, None
             raise
         if top is None:
-            return -1, {}
-        rows = log.where((F.col("version") == F.lit(top)) & (F.col("bucket") != _NO_BUCKET)).collect()
-        return int(top), {int(r.bucket): r.path for r in rows}
+            return -1, {}, None
+        rows = log.where(F.col("version") == F.lit(top)).collect()
+        return int(top), {int(r.bucket): r.path for r in rows if r.bucket != _NO_BUCKET}, rows[0].writer
 
     def last_version(self) -> int:
         """Highest committed version, or -1 when nothing is committed yet."""
@@ -90,13 +91,24 @@ class VersionedTable:
         """The committed table: every bucket of the latest version (empty before the first)."""
         return self._read(sorted(self._committed()[1].values()))
 
-    def apply(self, version: int, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
+    def apply(
+        self,
+        version: int,
+        batch: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        writer: str | None = None,
+    ) -> bool:
         """Commit ``merge(stored rows of the buckets batch touches)`` as ``version``; True if applied.
 
         ``merge`` returns the new rows of those buckets; the batch's keys fall in them by
         construction. Skipped when ``version`` is already committed.
+
+        ``writer`` names whoever numbers the versions. The numbers of another writer mean
+        other batches, so a table that one writer has begun raises an error for any other.
         """
-        last, folders = self._committed()
+        last, folders, known = self._committed()
+        if writer and known and writer != known:
+            raise ValueError(f"{self.root} is filled by {known}; {writer} needs a table of its own, or the old checkpoint")
         if version <= last:
             return False
         touched = sorted(r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect())
@@ -117,7 +129,8 @@ class VersionedTable:
                     new_folders[b] = f"{folder}/_bucket={b}"
                 else:  # the merge left this bucket empty
                     new_folders.pop(b, None)
-        manifest = [(version, b, p) for b, p in sorted(new_folders.items())] or [(version, _NO_BUCKET, "")]
+        writer = writer or known
+        manifest = [(version, b, p, writer) for b, p in sorted(new_folders.items())] or [(version, _NO_BUCKET, "", writer)]
         self.spark.createDataFrame(manifest, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        self._last = (version, new_folders)
+        self._last = (version, new_folders, writer)
         return True

@@ -70,8 +70,8 @@ def journal_drug_count_stream(edges: DataFrame) -> DataFrame:
 def start_graph_upsert(edges: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
     """Merge each micro-batch's edges into the stored nested graph by drug, lists kept sorted."""
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch, lambda current: graph.merge_mention_lists(current, batch))
+    def merge_batch(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        table.apply(batch_id, batch, lambda current: graph.merge_mention_lists(current, batch), stream_id)
 
     return run_each_batch(edges, merge_batch, checkpoint, "append")
 

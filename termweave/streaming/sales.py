@@ -87,10 +87,10 @@ def start_daily_revenue_merge(lines: DataFrame, products: DataFrame, table: Vers
     it commits, so rerunning or restarting never adds a batch twice.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int, stream_id: str) -> None:
         batch_daily = sales.grouped_revenue(
             sales.sales_product_join(batch.where(F.col("date").isNotNull()), products), "date", "ventes"
         )
-        table.apply(batch_id, batch_daily, lambda current: add_daily_revenue(current, batch_daily))
+        table.apply(batch_id, batch_daily, lambda current: add_daily_revenue(current, batch_daily), stream_id)
 
     return run_each_batch(lines, merge, checkpoint, "append")

@@ -1,7 +1,8 @@
 """Applying each micro-batch to a versioned table, idempotently.
 
 The micro-batch id is the table version a batch writes, so a batch replayed after a failure
-or restart finds its version committed and is skipped.
+or restart finds its version committed and is skipped. A stream with a new checkpoint counts its
+batches from 0 again; the table knows the stream that fills it and refuses another.
 """
 
 from __future__ import annotations
@@ -17,20 +18,24 @@ from termweave.sources.versioned import VersionedTable
 
 def run_each_batch(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, int, str], None],
     checkpoint: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start ``stream`` with ``apply(batch, batch_id)`` per micro-batch; processes what has arrived, then stops.
+    """Start ``stream`` with ``apply(batch, batch_id, stream_id)`` per micro-batch; processes what has arrived, then stops.
 
     The micro-batch is read more than once (to find the buckets it touches, then to merge),
-    so it is kept in memory for the duration of ``apply``.
+    so it is kept in memory for the duration of ``apply``. It is read in full first: after a stop
+    between storing a batch and recording it, ``apply`` skips the repeated batch, but Spark
+    still has to save the state that belongs to it.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
         batch.persist()
         try:
-            apply(batch, batch_id)
+            batch.count()
+            apply(batch, batch_id, stream_id)
         finally:
             batch.unpersist()
 
@@ -59,7 +64,7 @@ def start_table_upsert(
     Each row carries the new total of its key, so replacing stored rows is idempotent.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch, lambda current: replace_rows(current, batch, keys))
+    def upsert(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        table.apply(batch_id, batch, lambda current: replace_rows(current, batch, keys), stream_id)
 
     return run_each_batch(updates, upsert, checkpoint, "update")

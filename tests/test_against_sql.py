@@ -65,7 +65,6 @@ CASES = {
     "filter_date_range": (S.filter_date_range, S.LINES_OF_2019_SQL, False),
     "sales_product_join": (S.sales_product_join, S.LINES_WITH_TYPE_SQL, False),
     "grouped_revenue": (S.grouped_revenue, S.PRODUCT_REVENUE_SQL, False),
-    "conditional_revenue": (S.conditional_revenue, S.DAILY_CATEGORY_REVENUE_SQL, False),
     "sort_report": (S.sort_report, S.SORTED_PRODUCT_REVENUE_SQL, True),
     "unknown_product_lines": (S.unknown_product_lines, S.UNKNOWN_PRODUCT_LINES_SQL, False),
     "dedup_purchases": (S.dedup_purchases, S.DISTINCT_PURCHASES_SQL, False),

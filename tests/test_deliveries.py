@@ -66,6 +66,21 @@ def test_each_delivery_is_counted_once(spark, folder, per_run):
         assert Counter(map(tuple, audit.collect())) == Counter(expected)
 
 
+def test_deliveries_that_come_later_are_added_to_stored_tables(spark, folder):
+    def first(number):
+        path = scratch_path(spark, "some_deliveries")
+        inputs.publication_deliveries(spark, folder).where(f"delivery_id <= {number}").write.parquet(f"{path}/publication_deliveries.parquet")
+        inputs.drugs(spark, folder).write.parquet(f"{path}/drugs.parquet")
+        return path
+
+    graph_store, audit_store = scratch_path(spark, "graph"), scratch_path(spark, "audit")
+    for some in (first(3), folder):
+        graph = titles(delivery_jobs.corrected_mention_graph(spark, some, graph_store, per_run=2))
+        assert graph == titles(delivery_jobs.corrected_mention_graph(spark, some))
+        audit = delivery_jobs.mention_edges_by_batch_audit(spark, some, audit_store, per_run=2)
+        assert sorted(audit.collect()) == sorted(delivery_jobs.mention_edges_by_batch_audit(spark, some).collect())
+
+
 def test_difference_to_one_run_is_reported(spark, folder):
     edges = delivery_jobs.D.delivered_edges(inputs.publication_deliveries(spark, folder), inputs.drugs(spark, folder))
     audit = delivery_jobs.mention_edges_by_batch_audit(spark, folder)

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from termweave.operators import sales
 from termweave.plans import sales_jobs
 
 
@@ -66,3 +67,17 @@ def test_client_revenue_by_category(spark, sf001, lines):
     for client, furniture, decoration in got:
         # A category whose only lines lack a price or quantity may be null or zero.
         assert (furniture or 0, decoration or 0) == (clients[client]["MEUBLE"], clients[client]["DECO"])
+
+
+def test_revenue_of_two_categories_by_day(spark):
+    # Lines made up for the test: day, product, price, quantity.
+    lines = [("2020-01-01", 1, "2.50", 2), ("2020-01-01", 2, "1.00", 3), ("2020-01-01", 3, "9.00", 1), ("2020-01-02", 3, "4.00", 1),
+             ("2020-01-02", 7, "8.00", 1), (None, 1, "1.00", 1), ("2020-01-03", 1, None, 1)]
+    purchases = spark.createDataFrame(lines, "date string, prod_id long, price string, prod_qty int").selectExpr(
+        "CAST(date AS DATE) AS date", "prod_id", "CAST(price AS DECIMAL(18,2)) AS prod_price", "prod_qty"
+    )
+    products = spark.createDataFrame([(1, "MEUBLE"), (2, "DECO"), (2, "DECO"), (3, "meuble")], "product_id long, product_type string")
+    report = sales.conditional_revenue(sales.sales_product_join(purchases, products), "date").collect()
+    assert {(str(r.date), r.ventes_meuble, r.ventes_deco) for r in report} == {
+        ("2020-01-01", Decimal(5), Decimal(6)), ("2020-01-02", 0, 0), ("None", Decimal(1), 0), ("2020-01-03", None, 0)
+    }
