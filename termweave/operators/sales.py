@@ -296,3 +296,35 @@ def unexplained_days(reconciliation: DataFrame, daily: DataFrame) -> DataFrame:
     zero = F.lit(0)
     differs = F.coalesce("reported", zero) != F.coalesce("ventes", zero)
     return days.join(daily.where(F.col("date").isNotNull()), "date", "full").where(differs)
+
+
+def arrival_day() -> Column:
+    """The UTC day of ``ingested_at``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
+
+
+def delivery_check(purchases: DataFrame, files: DataFrame) -> DataFrame:
+    """Per arrival day the announced and the received lines and units, and ``status``.
+
+    A day is ``complete``, ``incomplete`` or in ``surplus`` by its number of lines, or
+    ``unannounced`` when no file was announced for it. Repeated announcements count once.
+    """
+    announced = files.distinct().groupBy("arrival_day").agg(
+        F.count_distinct("file_id").alias("n_files"),
+        F.sum("n_lines").alias("announced_lines"),
+        F.sum("n_units").alias("announced_units"),
+    )
+    received = purchases.groupBy(arrival_day().alias("arrival_day")).agg(
+        F.count("*").alias("received_lines"), F.sum(F.coalesce("prod_qty", F.lit(0))).alias("received_units")
+    )
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    compared = announced.join(received, "arrival_day", "full").select(
+        "arrival_day", zero("n_files"), "announced_lines", "announced_units", zero("received_lines"), zero("received_units")
+    )
+    status = (
+        F.when(F.col("n_files") == 0, "unannounced")
+        .when(F.col("received_lines") < F.col("announced_lines"), "incomplete")
+        .when(F.col("received_lines") > F.col("announced_lines"), "surplus")
+        .otherwise("complete")
+    )
+    return compared.withColumn("status", status)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import graph_algorithms, sales, similarity, sketches
+from termweave.operators import communities, graph_algorithms, sales, similarity, sketches
 from termweave.plans import inputs
-from termweave.plans.graph_jobs import cleaned_publications, stored_edges
+from termweave.plans.graph_jobs import cleaned_publications, drug_pairs_same_title, resolve_anchor, stored_edges
 
 
 def approx_distinct_drugs_per_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,22 @@ def drug_journal_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_algorithms.drug_journal_pagerank(stored_edges(spark, tables_dir))
 
 
+def drug_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms grouped by how much more often they share a publication than chance suggests."""
+    return communities.communities(drug_pairs_same_title(spark, tables_dir))
+
+
+def term_distances(spark: SparkSession, tables_dir: str, anchor: str | None = None) -> DataFrame:
+    """Steps over shared journals from a term to every other; without ``anchor`` from the default one."""
+    edges = stored_edges(spark, tables_dir)
+    return graph_algorithms.term_distances(edges, resolve_anchor(edges, anchor) or "")
+
+
+def core_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each term sits in the core of terms that share publications."""
+    return graph_algorithms.core_terms(drug_pairs_same_title(spark, tables_dir))
+
+
 def near_duplicate_titles(spark: SparkSession, tables_dir: str, min_similarity: float = 0.8) -> DataFrame:
     titles = cleaned_publications(spark, tables_dir).select("title")
     return similarity.near_duplicate_titles(titles, min_similarity)

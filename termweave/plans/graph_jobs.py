@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termweave import runtime, schemas
-from termweave.operators import classification, cleaning, graph, journals, matching, spelling
+from termweave.operators import classification, cleaning, graph, journals, longest_matches, matching, spelling
 from termweave.plans import inputs
 from termweave.sources import graph_json, tables, text_files
 
@@ -259,6 +259,12 @@ def drug_mentions_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journals.drug_mentions_per_year(stored_edges(spark, tables_dir))
 
 
+def longest_term_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where terms and names derived from them really stand in titles: the longest that do not overlap."""
+    dictionaries = inputs.drugs(spark, tables_dir), inputs.drug_derivatives(spark, tables_dir)
+    return longest_matches.longest_term_mentions(cleaned_publications(spark, tables_dir), *dictionaries)
+
+
 def unmatched_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journals.unmatched_terms(inputs.drugs(spark, tables_dir), stored_edges(spark, tables_dir))
 

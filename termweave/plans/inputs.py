@@ -21,6 +21,10 @@ def drugs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.DRUGS).parquet(table_path(folder, "drugs"))
 
 
+def drug_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(schemas.DRUGS).parquet(table_path(folder, "drug_derivatives"))
+
+
 def articles_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.ARTICLES).parquet(table_path(folder, "articles_csv"))
 
@@ -41,6 +45,10 @@ def purchases(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "purchases"))
 
 
+def purchase_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "purchase_files"))
+
+
 def products(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "product_nomenclature"))
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import runtime
-from termweave.operators import baskets, cleaning, sales
+from termweave.operators import baskets, cleaning, clients, prices, sales
 from termweave.plans import inputs
 
 logger = logging.getLogger(__name__)
@@ -57,6 +57,42 @@ def basket_association_rules(
     return baskets.association_rules(inputs.purchases(spark, tables_dir), min_support)
 
 
+def product_price_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each purchase line beside the price in force and the one before; the history is stored under ``out``."""
+    purchases = inputs.purchases(spark, tables_dir)
+    day_prices = runtime.stored(prices.day_prices(purchases), "day_prices")
+    out = out or runtime.scratch_path(spark, "price_history")
+    prices.price_periods(day_prices).write.parquet(out)
+    return prices.with_valid_prices(purchases, day_prices, spark.read.parquet(out))
+
+
+def client_buying_spells(spark: SparkSession, tables_dir: str, pause_days: int = clients.PAUSE_DAYS) -> DataFrame:
+    """Each client's purchases in spells that a pause ends. For lines still arriving see ``streaming.sales``."""
+    return clients.buying_spells(clients.buying_lines(inputs.purchases(spark, tables_dir)), pause_days)
+
+
+def time_to_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of new clients not back n days after their first purchase."""
+    return clients.time_to_next_purchase(inputs.purchases(spark, tables_dir))
+
+
+def purchase_delivery_check(
+    spark: SparkSession, tables_dir: str, complete: str | None = None, held_back: str | None = None
+) -> DataFrame:
+    """Received against announced lines of each arrival day.
+
+    Lines of complete days are written to ``complete``, all others to ``held_back``, until the
+    missing ones have come. The days are few, so they are broadcast after a count.
+    """
+    purchases = inputs.purchases(spark, tables_dir)
+    report = runtime.stored(sales.delivery_check(purchases, inputs.purchase_files(spark, tables_dir)), "delivery_check")
+    ready = runtime.broadcast_if_small(report.where("status = 'complete'").select("arrival_day"))
+    lines = purchases.withColumn("arrival_day", sales.arrival_day())
+    lines.join(ready, "arrival_day", "left_semi").drop("arrival_day").write.parquet(complete or runtime.scratch_path(spark, "complete_days"))
+    lines.join(ready, "arrival_day", "left_anti").drop("arrival_day").write.parquet(held_back or runtime.scratch_path(spark, "held_back_days"))
+    return report
+
+
 def dedup_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedup_rows(inputs.purchases(spark, tables_dir))
 
@@ -201,3 +237,46 @@ every AS (
 )
 SELECT e.date, sales, total - sales AS repeated, unknown, multiplied, total - unknown + multiplied AS reported
 FROM every e JOIN distinct_sales d ON e.date IS NOT DISTINCT FROM d.date"""
+
+TIME_TO_NEXT_PURCHASE_SQL = """
+WITH bought AS (SELECT DISTINCT client_id, date FROM purchases WHERE client_id IS NOT NULL AND date IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY date) AS place FROM bought),
+waits AS (
+    SELECT coalesce(min(date) FILTER (place = 2), (SELECT max(date) FROM bought)) - min(date) AS days, count(*) > 1 AS back
+    FROM ranked GROUP BY client_id
+),
+returns AS (
+    SELECT days, count(*) AS n_back, (SELECT count(*) FROM waits o WHERE o.days >= w.days) AS n_waiting
+    FROM waits w WHERE back GROUP BY days
+)
+SELECT days, n_waiting, n_back,
+       (SELECT product(1 - o.n_back / o.n_waiting) FROM returns o WHERE o.days <= r.days) AS share_not_back
+FROM returns r"""
+
+PRICE_HISTORY_SQL = """
+WITH days AS (
+    SELECT prod_id, date, max(prod_price) AS price FROM purchases
+    WHERE date IS NOT NULL AND prod_price IS NOT NULL GROUP BY ALL
+),
+changes AS (SELECT *, lag(price) OVER (PARTITION BY prod_id ORDER BY date) AS previous FROM days),
+periods AS (
+    SELECT prod_id, price, previous, date AS valid_from, lead(date) OVER (PARTITION BY prod_id ORDER BY date) - 1 AS valid_to
+    FROM changes WHERE previous IS DISTINCT FROM price
+)
+SELECT t.date, t.order_id, t.client_id, t.prod_id, t.prod_price, p.price, p.valid_from, p.valid_to, p.previous
+FROM purchases t LEFT JOIN periods p
+ON t.prod_id = p.prod_id AND t.date >= p.valid_from AND (p.valid_to IS NULL OR t.date <= p.valid_to)"""
+
+DELIVERY_CHECK_SQL = """
+WITH announced AS (
+    SELECT arrival_day, count(DISTINCT file_id) AS n_files, sum(n_lines)::BIGINT AS lines, sum(n_units)::BIGINT AS units
+    FROM (SELECT DISTINCT * FROM purchase_files) GROUP BY arrival_day
+),
+received AS (
+    SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS arrival_day, count(*) AS lines, sum(coalesce(prod_qty, 0))::BIGINT AS units
+    FROM purchases GROUP BY ALL
+)
+SELECT arrival_day, coalesce(n_files, 0), a.lines, a.units, coalesce(r.lines, 0), coalesce(r.units, 0)::BIGINT,
+       CASE WHEN n_files IS NULL THEN 'unannounced' WHEN coalesce(r.lines, 0) < a.lines THEN 'incomplete'
+            WHEN coalesce(r.lines, 0) > a.lines THEN 'surplus' ELSE 'complete' END
+FROM announced a FULL JOIN received r USING (arrival_day)"""

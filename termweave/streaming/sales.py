@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave import schemas
-from termweave.operators import sales
+from termweave.operators import clients, sales
 from termweave.sources.versioned import VersionedTable
 from termweave.streaming.upserts import run_each_batch, start_table_upsert
 
@@ -94,3 +94,19 @@ def start_daily_revenue_merge(lines: DataFrame, products: DataFrame, table: Vers
         table.apply(batch_id, batch_daily, lambda current: add_daily_revenue(current, batch_daily), stream_id)
 
     return run_each_batch(lines, merge, checkpoint, "append")
+
+
+def start_buying_lines_sink(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append what buying spells need of each arriving line to a Parquet folder, once each, and stop.
+
+    ``clients.buying_spells`` over that folder gives the spells so far: a late line may extend one
+    or join two, and none comes too late. The stream itself keeps no state.
+    """
+    return (
+        clients.buying_lines(lines)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("drugs", "articles_csv", "articles_json", "trials", "product_nomenclature", "purchases")
+TABLES = ("drugs", "articles_csv", "articles_json", "trials", "product_nomenclature", "purchases", "purchase_files")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -73,6 +73,9 @@ CASES = {
     "client_cohort_retention": (S.client_cohort_retention, S.CLIENT_COHORT_RETENTION_SQL, False),
     "revenue_reconciliation": (S.revenue_reconciliation, S.REVENUE_RECONCILIATION_SQL, False),
     "atc_class_mentions": (G.atc_class_mentions, G.ATC_CLASS_MENTIONS_SQL, False),
+    "time_to_next_purchase": (S.time_to_next_purchase, S.TIME_TO_NEXT_PURCHASE_SQL, False),
+    "product_price_history": (S.product_price_history, S.PRICE_HISTORY_SQL, False),
+    "purchase_delivery_check": (S.purchase_delivery_check, S.DELIVERY_CHECK_SQL, False),
     "category_revenue_pivot": (S.category_revenue_pivot, S.CATEGORY_PIVOT_SQL, False),
 }
 
