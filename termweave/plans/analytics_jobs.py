@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import communities, graph_algorithms, sales, similarity, sketches
+from termweave.operators import communities, graph_algorithms, sales, similarity, sketches, title_search
 from termweave.plans import inputs
-from termweave.plans.graph_jobs import cleaned_publications, drug_pairs_same_title, resolve_anchor, stored_edges
+from termweave.plans.graph_jobs import clean_articles_job, clean_trials_job, cleaned_publications, drug_pairs_same_title, resolve_anchor, stored_edges
 
 
 def approx_distinct_drugs_per_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +76,9 @@ def core_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_titles(spark: SparkSession, tables_dir: str, min_similarity: float = 0.8) -> DataFrame:
     titles = cleaned_publications(spark, tables_dir).select("title")
     return similarity.near_duplicate_titles(titles, min_similarity)
+
+
+def related_articles_per_trial(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The article titles that fit each trial's title best, rare shared words counting most."""
+    trials = clean_trials_job(spark, tables_dir).select(F.col("scientific_title").alias("title"))
+    return title_search.related_titles(trials, clean_articles_job(spark, tables_dir).select("title"), k)

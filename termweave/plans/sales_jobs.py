@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import runtime
-from termweave.operators import baskets, cleaning, clients, prices, sales
+from termweave.operators import baskets, cleaning, clients, level_breaks, prices, sales
 from termweave.plans import inputs
 
 logger = logging.getLogger(__name__)
@@ -57,6 +57,11 @@ def basket_association_rules(
     return baskets.association_rules(inputs.purchases(spark, tables_dir), min_support)
 
 
+def revenue_level_breaks(spark: SparkSession, tables_dir: str, min_weeks: int = level_breaks.MIN_WEEKS) -> DataFrame:
+    """Weeks in which a category's revenue moves lastingly to another level."""
+    return level_breaks.revenue_level_breaks(*_tables(spark, tables_dir), min_weeks)
+
+
 def product_price_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each purchase line beside the price in force and the one before; the history is stored under ``out``."""
     purchases = inputs.purchases(spark, tables_dir)

@@ -17,6 +17,11 @@ from termweave.operators import clients, sales
 from termweave.sources.versioned import VersionedTable
 from termweave.streaming.upserts import run_each_batch, start_table_upsert
 
+# Days after a sales day during which late lines still count.
+OPEN_DAYS = 60
+
+SECONDS_A_DAY = 86_400
+
 DAILY = T.StructType([T.StructField("date", T.DateType()), T.StructField("ventes", T.DecimalType(38, 2))])
 
 CLIENT_CATEGORIES = T.StructType(
@@ -96,6 +101,45 @@ def start_daily_revenue_merge(lines: DataFrame, products: DataFrame, table: Vers
     return run_each_batch(lines, merge, checkpoint, "append")
 
 
+def final_daily_revenue(lines: DataFrame, products: DataFrame, open_days: int = OPEN_DAYS) -> DataFrame:
+    """``date, ventes`` of each day once it is final: ``open_days`` whole days after the day ends, in UTC.
+
+    A line counts if it arrives before its day closes. Every line also moves the clock on, even
+    one that counts for no day: it gives a second row that carries only its time of arrival. Spark
+    gives out and forgets the days that the clock has passed, so the state holds open days only.
+    A line dated after its arrival counts for no day.
+    """
+    closes_after = F.lit((open_days + 1) * SECONDS_A_DAY)
+    midnight = F.unix_date("date").cast("long") * SECONDS_A_DAY
+    arrival = F.unix_seconds("ingested_at")
+    sale = F.when((midnight <= arrival) & (arrival < midnight + closes_after), F.timestamp_seconds(midnight))
+    no_sale = F.timestamp_seconds(F.lit(0))
+    rows = F.array(
+        F.struct(sale.alias("at"), sale.alias("sold")),
+        F.struct(F.col("ingested_at").alias("at"), no_sale.alias("sold")),
+    )
+    timed = lines.select("prod_id", "prod_price", "prod_qty", F.inline(rows)).withWatermark("at", f"{open_days + 1} days")
+    # Comparing with the watched column keeps this filter after the clock has seen every row.
+    sold = sales.sales_product_join(timed.where(F.col("at") == F.col("sold")), products)
+    date = F.date_from_unix_date(F.expr(f"CAST(unix_seconds(at) DIV {SECONDS_A_DAY} AS INT)"))
+    return sales.grouped_revenue(sold, "at", "ventes").select(date.alias("date"), F.col("ventes").cast("decimal(38,2)").alias("ventes"))
+
+
+def start_final_daily_revenue(
+    lines: DataFrame, products: DataFrame, sink: str, checkpoint: str, open_days: int = OPEN_DAYS
+) -> StreamingQuery:
+    """Append each day's final revenue to a Parquet folder, once, and stop when all that arrived is read."""
+    return (
+        final_daily_revenue(lines, products, open_days)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_buying_lines_sink(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Append what buying spells need of each arriving line to a Parquet folder, once each, and stop.
 
