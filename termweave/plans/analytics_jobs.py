@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators import communities, graph_algorithms, sales, similarity, sketches, title_search
+from termweave.operators import communities, graph_algorithms, reworded_titles, sales, similarity, sketches, title_search
 from termweave.plans import inputs
 from termweave.plans.graph_jobs import clean_articles_job, clean_trials_job, cleaned_publications, drug_pairs_same_title, resolve_anchor, stored_edges
 
@@ -82,3 +82,16 @@ def related_articles_per_trial(spark: SparkSession, tables_dir: str, k: int = 10
     """The article titles that fit each trial's title best, rare shared words counting most."""
     trials = clean_trials_job(spark, tables_dir).select(F.col("scientific_title").alias("title"))
     return title_search.related_titles(trials, clean_articles_job(spark, tables_dir).select("title"), k)
+
+
+def preprint_article_links(spark: SparkSession, tables_dir: str, max_share: float = reworded_titles.MAX_SHARE) -> DataFrame:
+    """The published articles whose titles are closest to each preprint's, a few words changed at most."""
+    preprints = inputs.preprints(spark, tables_dir).select(F.col("id").alias("preprint_id"), F.col("title").alias("preprint_title"))
+    articles = clean_articles_job(spark, tables_dir).select(F.col("id").alias("article_id"), F.col("title").alias("article_title"))
+    titles = (preprints.select(F.col("preprint_title").alias("title")), articles.select(F.col("article_title").alias("title")))
+    links = reworded_titles.reworded_titles(*titles, max_share).toDF("preprint_title", "article_title", "edits")
+    return (
+        links.join(preprints.distinct(), "preprint_title")
+        .join(articles.distinct(), "article_title")
+        .select("preprint_id", "preprint_title", "article_id", "article_title", "edits")
+    )

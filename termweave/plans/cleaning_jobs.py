@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from termweave import runtime, schemas
 from termweave.functions import dates
-from termweave.operators import cleaning, quality
+from termweave.operators import cleaning, master_records, quality
 from termweave.plans import inputs
 from termweave.plans.graph_jobs import write_table
 
@@ -150,6 +150,15 @@ def duplicate_dictionary_terms(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.duplicate_dictionary_terms(inputs.drugs(spark, tables_dir))
 
 
+def publication_master_job(spark: SparkSession, tables_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Store one record per publication, gathered from both article feeds and the trial registry."""
+    trials = inputs.trials(spark, tables_dir).withColumnRenamed("scientific_title", "title")
+    sources = (inputs.articles_csv(spark, tables_dir), inputs.articles_json(spark, tables_dir), trials)
+    csv_feed, json_feed, registry = (source.select(*master_records.FIELDS) for source in sources)
+    records = master_records.master_records(csv_feed.union(json_feed).union(registry))
+    return write_table(records, out or runtime.scratch_path(spark, "publications"), replace)
+
+
 def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_product_ids(inputs.products(spark, tables_dir))
 

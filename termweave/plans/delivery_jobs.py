@@ -94,3 +94,24 @@ def report_difference(counts: DataFrame, all_edges: DataFrame) -> bool:
     if added != at_once:
         logger.warning("deliveries added %s edges and %s terms, one run over all of them gives %s and %s", *added, *at_once)
     return added != at_once
+
+
+def mention_edge_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Every mention edge with the deliveries between which it was valid, stored as a table.
+
+    Under ``store`` the edges of each delivery are kept, so a later call matches titles of new
+    deliveries only. These tables are only added to, and a delivery counts as done once its number
+    is written last. One that broke off is added again, as repeated rows do not change the history.
+    """
+    store = store or runtime.scratch_path(spark, "edge_history")
+    done = spark.createDataFrame([], "delivery_id long")
+    done.write.mode("append").parquet(f"{store}/deliveries")
+    done = spark.read.schema(done.schema).parquet(f"{store}/deliveries")
+    arrived = inputs.publication_deliveries(spark, tables_dir).join(done, "delivery_id", "left_anti")
+    numbers = runtime.stored(arrived.select("delivery_id").distinct(), "new_deliveries")
+    lasting = arrived.where(D.has_id() | ~D.is_withdrawn())
+    D.delivered_edges(lasting, inputs.drugs(spark, tables_dir)).write.mode("append").parquet(f"{store}/edges")
+    D.publication_versions(arrived).write.mode("append").parquet(f"{store}/versions")
+    numbers.write.mode("append").parquet(f"{store}/deliveries")
+    history = D.edge_history(spark.read.parquet(f"{store}/edges"), spark.read.parquet(f"{store}/versions"))
+    return runtime.stored(history, "edge_history")

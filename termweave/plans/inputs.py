@@ -41,6 +41,10 @@ def publication_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "publication_deliveries"))
 
 
+def preprints(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "preprints"))
+
+
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "purchases"))
 

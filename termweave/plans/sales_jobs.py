@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import runtime
-from termweave.operators import baskets, cleaning, clients, level_breaks, prices, sales
+from termweave.operators import baskets, cleaning, client_returns, clients, level_breaks, prices, sales
 from termweave.plans import inputs
 
 logger = logging.getLogger(__name__)
@@ -71,6 +72,22 @@ def product_price_history(spark: SparkSession, tables_dir: str, out: str | None
     return prices.with_valid_prices(purchases, day_prices, spark.read.parquet(out))
 
 
+def client_return_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2020, 10, 1), horizon: int = 90, out: str | None = None
+) -> DataFrame:
+    """How likely each client was to buy within ``horizon`` days of ``cutoff``, beside what came of it.
+
+    The trained model is stored under ``out``.
+    """
+    days = runtime.stored(client_returns.buying_days(inputs.purchases(spark, tables_dir)), "buying_days")
+    model = client_returns.train(days, cutoff, horizon)
+    if model is not None:
+        model.save(out or runtime.scratch_path(spark, "return_model"))
+    forecast = runtime.stored(client_returns.predict(model, client_returns.client_histories(days, cutoff, horizon)), "return_forecast")
+    logger.info("mean probability less share of returns: %.3f, area under the curve: %.3f", *client_returns.forecast_errors(forecast))
+    return forecast
+
+
 def client_buying_spells(spark: SparkSession, tables_dir: str, pause_days: int = clients.PAUSE_DAYS) -> DataFrame:
     """Each client's purchases in spells that a pause ends. For lines still arriving see ``streaming.sales``."""
     return clients.buying_spells(clients.buying_lines(inputs.purchases(spark, tables_dir)), pause_days)

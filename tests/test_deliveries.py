@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from termweave.plans import delivery_jobs, inputs
 from termweave.runtime import scratch_path
@@ -92,3 +93,51 @@ def test_stored_tables_end_alike_however_deliveries_are_grouped(spark, data_root
     tables = os.path.join(data_root, "odd")
     together, few = (titles(delivery_jobs.corrected_mention_graph(spark, tables, per_run=n)) for n in (1000, 15))
     assert together and together == few
+
+
+def test_edges_keep_the_deliveries_between_which_they_were_valid(spark, folder):
+    history = delivery_jobs.mention_edge_history(spark, folder)
+    periods = Counter((row.title, row.drug, row.valid_from, row.valid_to) for row in history.collect())
+    assert periods == Counter(
+        [
+            ("Aspirin at night", "aspirin", 1, 2),
+            ("Codeine", "codeine", 1, 2),
+            ("aspirin trial", "aspirin", 1, None),
+            ("codeine without an id", "codeine", 1, None),
+            ("codeine syrup", "codeine", 1, 3),
+            ("Codeine at night", "codeine", 2, None),
+            ("ibuprofen", "ibuprofen", 3, None),
+            ("Codeine again", "codeine", 5, None),
+        ]
+    )
+
+
+def test_periods_of_several_publications_are_joined(spark):
+    edge = ("d", None, None, "pubmed", "t")
+    edges = [(n, "pubmed", id_, *edge) for n, id_ in [(1, "1"), (2, "2"), (5, "1"), (5, "1"), (7, "2"), (8, "3")]]
+    versions = [("pubmed", id_, n, gone) for id_, n, gone in [
+        ("1", 1, False), ("1", 3, True), ("1", 5, False), ("1", 7, True), ("2", 2, False), ("2", 4, True), ("2", 7, False), ("3", 8, True),
+    ]]
+    history = delivery_jobs.D.edge_history(
+        spark.createDataFrame(edges, delivery_jobs.DELIVERED_EDGES),
+        spark.createDataFrame(versions * 2, "source string, id string, delivery_id long, withdrawn boolean"),
+    )
+    assert sorted(history.select("valid_from", F.coalesce("valid_to", F.lit(0))).collect()) == [(1, 4), (5, 0)]
+
+
+def test_history_agrees_with_the_graph_after_each_delivery(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    deliveries, drugs = inputs.publication_deliveries(spark, tables), inputs.drugs(spark, tables)
+    numbers = sorted(row[0] for row in deliveries.select("delivery_id").distinct().collect())
+    store, some = scratch_path(spark, "history"), scratch_path(spark, "first_deliveries")
+    drugs.write.parquet(f"{some}/drugs.parquet")
+    deliveries.where(F.col("delivery_id") <= numbers[len(numbers) // 2]).write.parquet(f"{some}/publication_deliveries.parquet")
+    delivery_jobs.mention_edge_history(spark, some, store)
+    grown = [delivery_jobs.mention_edge_history(spark, tables, store) for _ in range(2)]
+    history = Counter(map(tuple, delivery_jobs.mention_edge_history(spark, tables).collect()))
+    assert history and all(Counter(map(tuple, table.collect())) == history for table in grown)
+    for number in (numbers[0], numbers[len(numbers) // 3], numbers[-1]):
+        current = delivery_jobs.D.current_records(deliveries.where(F.col("delivery_id") <= number))
+        edges = delivery_jobs.D.delivered_edges(current, drugs).select(*delivery_jobs.D.EDGE)
+        valid = {row[:5] for row in history if row[5] <= number and (row[6] is None or number < row[6])}
+        assert valid == set(map(tuple, edges.collect()))
