@@ -21,7 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import documents, let
+from termweave.llm.columns import documents, let, stored
+from termweave.runtime import broadcast_if_small
 
 
 class Rule(NamedTuple):
@@ -193,8 +194,9 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per document the spans of all rules, ordered by start and then by rule: ``doc_id, spans``."""
     texts = docs.select("doc_id", "text")
-    found = candidates(texts, rules).withColumnRenamed("doc_id", "candidate_id")
-    joined = texts.join(found, F.col("doc_id") == F.col("candidate_id"), "left")
+    found = stored(candidates(texts, rules).withColumnRenamed("doc_id", "candidate_id"), "secret_candidates")
+    # Few documents are candidates; texts are shuffled only where these are too many to broadcast.
+    joined = texts.join(broadcast_if_small(found), F.col("doc_id") == F.col("candidate_id"), "left")
 
     def verified(rule: Rule, order: int) -> Column:
         spans = spans_of(F.coalesce("text", F.lit("")), rule, order)
