@@ -91,8 +91,9 @@ def closest(left, right, max_share=0.2):
         near = {}
         for other in {t for t in right if same_text(t)}:
             b = same_text(other).split()
-            longer = max(len(a), len(b))
-            if abs(len(a) - len(b)) <= max_share * longer + 1e-9 and (n := edits(a, b)) <= max_share * longer + 1e-9:
+            allowed = max_share * max(len(a), len(b)) + 1e-9
+            # Every word that the other title lacks takes an edit of its own.
+            if max(len(set(a) - set(b)), len(set(b) - set(a)), abs(len(a) - len(b))) <= allowed and (n := edits(a, b)) <= allowed:
                 near[other] = n
         found |= {(title, other, n) for other, n in near.items() if n == min(near.values())}
     return found
