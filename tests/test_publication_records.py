@@ -139,3 +139,9 @@ def test_preprints_find_their_articles(spark, data_root, folder):
     }
     got = [tuple(row) for row in analytics_jobs.preprint_article_links(spark, tables).collect()]
     assert expected and len(got) == len(set(got)) and set(got) == expected
+
+
+def test_titles_that_share_two_words_in_a_row_are_not_compared(spark):
+    texts = spark.createDataFrame([("a", "new trial of pain drugs in adults".split()), ("b", "other trial of skin creams for children".split())], "key string, words array<string>")
+    runs = reworded_titles.rarest_word_runs(texts, 0.2)
+    assert runs.groupBy("run").count().where("count > 1").isEmpty()
