@@ -145,3 +145,13 @@ def test_thousands_of_titles_on_one_template(spark):
     found = pairs.groupBy("similarity").count().collect()
     assert [r["count"] for r in found] == [n * (n - 1) // 2]
     assert found[0].similarity == pytest.approx(shared / (2 * all_shingles - shared))
+
+
+def test_no_pair_at_the_bound_is_missed(spark):
+    # Made-up titles: pairs that share exactly 8 of 10 shingles.
+    n = 3000
+    stems = [[f"w{i}x{j}" for j in range(10)] for i in range(n)]
+    titles = [" ".join([*stem, end]) for stem in stems for end in ("a", "b")]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    pairs = similarity.near_duplicate_titles(df, 0.8).collect()
+    assert len(pairs) == n and {p.similarity for p in pairs} == {0.8}
