@@ -117,7 +117,8 @@ class VersionedTable:
             before = self._read([folders[b] for b in touched if b in folders])
             merged = merge(before).select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of())
             folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
-            merged.write.partitionBy("_bucket").parquet(folder)
+            # A bucket's rows come together first, or every task would write a small file into each bucket.
+            merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
             # Buckets that received rows, from the folder listing (no job).
             written = {
                 int(m.group(1))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from termweave import schemas
 from termweave.runtime import scratch_path
 from termweave.sources import text_files
+from termweave.sources.versioned import VersionedTable
 from termweave.streaming import sales
 
 LINES = "date string, order_id long, client_id long, prod_id long, prod_price string, prod_qty int, ingested_at string"
@@ -80,3 +82,11 @@ def test_reading_more_csv_files_starts_no_more_jobs(spark, tmp_path):
         assert {tuple(row) for row in table.collect()} == want
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[3] == jobs[30]
+
+
+def test_a_merge_writes_few_files_into_each_bucket(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("n", T.LongType())]), ["n"], buckets=4)
+    batch = spark.range(1000).withColumnRenamed("id", "n").repartition(8)
+    table.apply(0, batch, lambda stored: stored.unionByName(batch))
+    assert table.current().count() == 1000
+    assert len(table.current().inputFiles()) == 4
