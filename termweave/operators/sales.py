@@ -36,6 +36,10 @@ ALL_CATEGORIES = {
 }
 
 
+# Catalogue rows that a stream may broadcast with every batch.
+REPEATED_BROADCAST_MAX_ROWS = 50_000
+
+
 def amount() -> Column:
     return F.col("prod_price") * F.col("prod_qty")
 
@@ -59,11 +63,24 @@ def catalogue(products: DataFrame) -> DataFrame:
     return runtime.broadcast_if_small(products.select("product_id", "product_type"))
 
 
-def sales_product_join(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchase columns plus ``product_type``; one row per matching catalogue row."""
-    return purchases.join(catalogue(products), F.col("prod_id") == F.col("product_id"), "inner").drop(
-        "product_id"
-    )
+def repeated_catalogue(products: DataFrame) -> DataFrame:
+    """:func:`catalogue` for a join that runs again with every batch of a stream.
+
+    A broadcast passes through the driver each time, so only a small catalogue is sent that way;
+    a larger one is joined by shuffling, whatever its size in bytes.
+    """
+    listed = products.select("product_id", "product_type")
+    small = runtime.row_count_at_most(listed, REPEATED_BROADCAST_MAX_ROWS)
+    return F.broadcast(listed) if small else listed.hint("merge")
+
+
+def sales_product_join(purchases: DataFrame, products: DataFrame, repeated: bool = False) -> DataFrame:
+    """Purchase columns plus ``product_type``; one row per matching catalogue row.
+
+    ``repeated`` is for streams, which join the same catalogue with every batch.
+    """
+    listed = repeated_catalogue(products) if repeated else catalogue(products)
+    return purchases.join(listed, F.col("prod_id") == F.col("product_id"), "inner").drop("product_id")
 
 
 def grouped_revenue(lines: DataFrame, key: str | list[str], name: str = "revenue") -> DataFrame:
@@ -87,10 +104,10 @@ def conditional_revenue(lines: DataFrame, key: str, categories: Mapping[str, str
     )
 
 
-def joined_lines(purchases: DataFrame, products: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END) -> DataFrame:
+def joined_lines(purchases: DataFrame, products: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END, repeated: bool = False) -> DataFrame:
     """Lines of the range joined to the catalogue; no range when ``start`` is None."""
     lines = purchases if start is None else filter_date_range(purchases, start, end)
-    return sales_product_join(lines, products)
+    return sales_product_join(lines, products, repeated)
 
 
 def daily_revenue(purchases: DataFrame, products: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

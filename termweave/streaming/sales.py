@@ -43,7 +43,7 @@ def purchase_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
 
 def daily_revenue_stream(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Running ``date, ventes`` over every dated line joined to the static catalogue."""
-    joined = sales.sales_product_join(lines.where(F.col("date").isNotNull()), products)
+    joined = sales.sales_product_join(lines.where(F.col("date").isNotNull()), products, repeated=True)
     return sales.grouped_revenue(joined, "date", "ventes")
 
 
@@ -51,7 +51,7 @@ def client_category_stream(
     lines: DataFrame, products: DataFrame, start: str = sales.DEFAULT_START, end: str = sales.DEFAULT_END
 ) -> DataFrame:
     """Running per-client MEUBLE and DECO revenue over the date range."""
-    return sales.conditional_revenue(sales.joined_lines(lines, products, start, end), "client_id")
+    return sales.conditional_revenue(sales.joined_lines(lines, products, start, end, repeated=True), "client_id")
 
 
 def daily_table(spark: SparkSession, root: str, buckets: int = 4) -> VersionedTable:
@@ -94,7 +94,7 @@ def start_daily_revenue_merge(lines: DataFrame, products: DataFrame, table: Vers
 
     def merge(batch: DataFrame, batch_id: int, stream_id: str) -> None:
         batch_daily = sales.grouped_revenue(
-            sales.sales_product_join(batch.where(F.col("date").isNotNull()), products), "date", "ventes"
+            sales.sales_product_join(batch.where(F.col("date").isNotNull()), products, repeated=True), "date", "ventes"
         )
         table.apply(batch_id, batch_daily, lambda current: add_daily_revenue(current, batch_daily), stream_id)
 
@@ -120,7 +120,7 @@ def final_daily_revenue(lines: DataFrame, products: DataFrame, open_days: int =
     )
     timed = lines.select("prod_id", "prod_price", "prod_qty", F.inline(rows)).withWatermark("at", f"{open_days + 1} days")
     # Comparing with the watched column keeps this filter after the clock has seen every row.
-    sold = sales.sales_product_join(timed.where(F.col("at") == F.col("sold")), products)
+    sold = sales.sales_product_join(timed.where(F.col("at") == F.col("sold")), products, repeated=True)
     date = F.date_from_unix_date(F.expr(f"CAST(unix_seconds(at) DIV {SECONDS_A_DAY} AS INT)"))
     return sales.grouped_revenue(sold, "at", "ventes").select(date.alias("date"), F.col("ventes").cast("decimal(38,2)").alias("ventes"))
 

@@ -109,3 +109,14 @@ def test_forecast_matches_numpy_least_squares(spark):
     x = np.array([[1.0, i] + [1.0 if d.weekday() == w else 0.0 for w in range(1, 7)] for i, d in enumerate(days)])
     expected, *_ = np.linalg.lstsq(x, np.array([float(v) for v in values]), rcond=None)
     assert np.allclose(coef, expected, rtol=1e-6, atol=1e-6)
+
+
+def test_streams_do_not_broadcast_a_large_catalogue_with_every_batch(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, "2.00")], "prod_id long, prod_price string")
+    products = spark.createDataFrame([(1, "DECO"), (2, "DECO")], "product_id long, product_type string")
+    for most, broadcast in ((2, True), (1, False)):
+        monkeypatch.setattr(sales, "REPEATED_BROADCAST_MAX_ROWS", most)
+        joined = sales.sales_product_join(lines, products, repeated=True)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == broadcast
+        assert [r.product_type for r in joined.collect()] == ["DECO"]
