@@ -78,6 +78,23 @@ def test_qgram_length_does_not_change_edges(pubs, drugs, q):
     assert got == brute_force(PUBS, DRUGS)
 
 
+@pytest.mark.parametrize("few", [0, 20])
+def test_terms_at_every_place_of_a_title(spark, monkeypatch, few):
+    monkeypatch.setattr(matching, "FEW_TERMS", few)
+    terms = [("T", "abcabcabca"), ("T", "bcabcab"), ("T", "cabca"), ("T", "abc"), ("T", "ca"), ("T", "é"), ("T", "\U0001f48aabcabc"), ("T", "")]
+    titles = [("é\U0001f48a"[: n % 3] + "-" * n + "abc" * m + "\U0001f48aABCABC"[: n], "J", None, "pubmed") for n in range(9) for m in range(5)]
+    pubs, drugs = spark.createDataFrame(titles, schemas.PUBLICATIONS), spark.createDataFrame(terms, schemas.DRUGS)
+    assert Counter(tuple(r) for r in matching.mention_edges(pubs, drugs).collect()) == brute_force(titles, terms)
+
+
+def test_a_title_is_looked_up_once_for_every_block(spark):
+    """One lookup for each four characters, not for each character."""
+    title = "".join(chr(0x4E00 + i) for i in range(400))
+    pubs = spark.createDataFrame([(title, "J", None, "pubmed")], schemas.PUBLICATIONS)
+    blocks = pubs.select(F.size(matching.title_blocks(F.col("title"), matching.DEFAULT_Q))).first()[0]
+    assert blocks == 100
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 7])
 def test_edges_do_not_depend_on_partitioning(pubs, drugs, partitions):
     got = matching.mention_edges(pubs.repartition(partitions), drugs.repartition(partitions))
