@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave import runtime
-
-KEY_CHARS = 4
+from termweave.operators import matching
 
 
 def trimmed_terms(*dictionaries: DataFrame) -> DataFrame:
@@ -26,18 +25,11 @@ def trimmed_terms(*dictionaries: DataFrame) -> DataFrame:
 def occurrences(titles: DataFrame, terms: DataFrame) -> DataFrame:
     """``title_lc, start, term`` for every place, counted from 1, at which a term stands in a title.
 
-    Every place of a title gives the keys that a term starting there can have: its first
-    characters, or all of a shorter term. Those are joined to the terms and confirmed.
+    The places come from the lookup that plain matching uses, and each is confirmed.
     """
-    key = F.left("term", F.lit(KEY_CHARS))
-    keyed = runtime.broadcast_if_small(terms.select("term", key.alias("key")))
-    lengths = [row[0] for row in terms.select(F.char_length(key)).distinct().collect()]
-    title = F.col("title_lc")
-    place = F.explode(F.sequence(F.lit(1), F.char_length(title)))
-    keys = F.array(*(F.substr(title, F.col("start"), F.lit(length)) for length in sorted(lengths)))
-    found = titles.where(title != "").select("title_lc", place.alias("start"))
-    found = found.select("title_lc", "start", F.explode(F.array_distinct(keys)).alias("key")).join(keyed, "key")
-    return found.where(F.substr(title, F.col("start"), F.char_length("term")) == F.col("term")).select("title_lc", "start", "term")
+    placed = matching.possible_places(titles.where("title_lc != ''"), terms, "title_lc")
+    stands = F.substr(F.col("title_lc"), F.col("_place"), F.char_length("term")) == F.col("term")
+    return placed.where(stands).select("title_lc", F.col("_place").alias("start"), "term")
 
 
 def longest_first(found: Column) -> Column:

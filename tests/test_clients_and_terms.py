@@ -88,6 +88,17 @@ def test_longest_matches_of_invented_titles(spark, invented):
     assert Counter((r.title, r.start, r.drug) for r in got) == want
 
 
+def test_every_place_of_a_term_is_found_once_by_the_common_lookup(spark, monkeypatch):
+    looked_up = []
+    lookup = longest_matches.matching.possible_places
+    monkeypatch.setattr(longest_matches.matching, "possible_places", lambda *args: looked_up.append(1) or lookup(*args))
+    titles = spark.createDataFrame([("xabababababab ab",)], "title_lc string")
+    terms = spark.createDataFrame([("abababab",), ("ab",), ("b a",)], "term string")
+    found = sorted((r.term, r.start) for r in longest_matches.occurrences(titles, terms).collect())
+    assert found == [*(("ab", n) for n in (2, 4, 6, 8, 10, 12, 15)), *(("abababab", n) for n in (2, 4, 6)), ("b a", 13)]
+    assert looked_up
+
+
 def test_longest_matches_of_stored_titles(spark, sf001):
     terms = {r.term for r in longest_matches.trimmed_terms(inputs.drugs(spark, sf001), inputs.drug_derivatives(spark, sf001)).collect()}
     rows = graph_jobs.longest_term_mentions(spark, sf001).collect()
