@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,11 +59,16 @@ def start_edge_sink(edges: DataFrame, sink: str, checkpoint: str) -> StreamingQu
     )
 
 
-def journal_drug_count_stream(edges: DataFrame) -> DataFrame:
-    """Distinct drugs per journal as a stateful aggregation: a repeated (journal, drug) is dropped first."""
-    return edges.dropDuplicates(["journal", "drug"]).groupBy("journal").agg(
-        F.count(F.lit(1)).alias("n_drugs")
-    )
+def start_journal_terms(edges: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+    """Add the terms that each micro-batch mentions in a journal to ``table``, every pair once.
+
+    The table is the only state, so a batch costs no more than its edges and the pairs stored so far.
+    """
+
+    def merge_batch(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        table.apply(batch_id, batch, lambda current: current.unionByName(batch).distinct(), stream_id)
+
+    return run_each_batch(edges.select("journal", "drug"), merge_batch, checkpoint, "append")
 
 
 def start_graph_upsert(edges: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
@@ -80,8 +84,9 @@ def graph_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, schemas.GRAPH, ["drug"])
 
 
-JOURNAL_COUNTS = T.StructType([T.StructField("journal", T.StringType()), T.StructField("n_drugs", T.LongType())])
+JOURNAL_TERMS = T.StructType([T.StructField("journal", T.StringType()), T.StructField("drug", T.StringType())])
 
 
-def journal_counts_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, JOURNAL_COUNTS, ["journal"])
+def journal_terms_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The distinct terms of each journal; ``journals.count_distinct_per_journal`` counts them."""
+    return VersionedTable(spark, root, JOURNAL_TERMS, ["journal"])

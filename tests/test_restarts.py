@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import types as T
 
 from termweave import schemas
+from termweave.operators import journals
 from termweave.runtime import scratch_path
-from termweave.sources import text_files
+from termweave.sources import tables, text_files
 from termweave.sources.versioned import VersionedTable
-from termweave.streaming import sales
+from termweave.streaming import mentions, sales
 
 LINES = "date string, order_id long, client_id long, prod_id long, prod_price string, prod_qty int, ingested_at string"
 
@@ -53,6 +54,19 @@ def test_a_stream_stopped_after_storing_a_batch_restarts(spark, products, start)
     assert {str(r.date): r.ventes for r in again.current().collect()} == {"2020-01-01": Decimal(12), "2020-01-02": Decimal(6)}
 
 
+def test_terms_of_journals_are_kept_in_the_table_alone(spark):
+    root = scratch_path(spark, "restart")
+    edges = [[("J", "a"), ("J", "b"), (None, "a"), ("J", "a")], [("J", "b"), ("K", "a"), (None, "c")], []]
+    for arrived in edges:
+        spark.createDataFrame(arrived, mentions.JOURNAL_TERMS).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = spark.readStream.schema(mentions.JOURNAL_TERMS).parquet(f"{root}/in")
+        table = mentions.journal_terms_table(spark, f"{root}/table")
+        mentions.start_journal_terms(stream, table, f"{root}/checkpoint").awaitTermination()
+    counts = {r.journal: r.n_drugs for r in journals.count_distinct_per_journal(table.current()).collect()}
+    assert counts == {"J": 2, None: 2, "K": 1}
+    assert not tables.file_versions(spark, f"{root}/checkpoint/state")  # no second copy to load and save with each batch
+
+
 def test_a_new_checkpoint_on_a_filled_table_is_refused(spark, products):
     root = scratch_path(spark, "restart")
     land(spark, f"{root}/in", "2020-01-01", "1.00")
