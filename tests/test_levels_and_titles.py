@@ -77,6 +77,19 @@ def related_by_brute_force(trials, articles, k):
             yield t, rank, a, -score
 
 
+def test_related_titles_from_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(title_search, "ARTICLES_A_BLOCK", 9)
+    monkeypatch.setattr(title_search, "TRIALS_A_BLOCK", 4)
+    # Made-up titles with many equal scores.
+    articles = [f"{a} {b} study {a * n}" for a in "abcd" for b in "xyzw" for n in (1, 2, 2, 3)] + ["A x study a", "other"]
+    trials = [f"{a} {b} trial" for a in "abcde" for b in "xy"] + ["study", "nothing", ""]
+    frames = [spark.createDataFrame([(t,) for t in titles], "title string") for titles in (trials, articles)]
+    got = {(t, r, a): s for t, r, a, s in title_search.related_titles(*frames, k=4).collect()}
+    want = {(t, r, a): s for t, r, a, s in related_by_brute_force(trials, articles, 4)}
+    assert got.keys() == want.keys()
+    assert all(abs(got[key] - want[key]) < 2e-6 for key in want)
+
+
 @pytest.mark.parametrize("first_entries", [1, 20])
 def test_related_titles_equal_scoring_every_pair(spark, monkeypatch, first_entries):
     monkeypatch.setattr(title_search, "FIRST_ENTRIES", first_entries)
