@@ -87,6 +87,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _log_rows(self, manifest: list[tuple]) -> DataFrame:
+        """These few rows as literals, which one task writes without starting Python workers."""
+        rows = [F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, _LOG_SCHEMA))) for row in manifest]
+        return self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+
     def current(self) -> DataFrame:
         """The committed table: every bucket of the latest version (empty before the first)."""
         return self._read(sorted(self._committed()[1].values()))
@@ -132,6 +137,6 @@ class VersionedTable:
                     new_folders.pop(b, None)
         writer = writer or known
         manifest = [(version, b, p, writer) for b, p in sorted(new_folders.items())] or [(version, _NO_BUCKET, "", writer)]
-        self.spark.createDataFrame(manifest, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._log_rows(manifest).write.mode("append").parquet(self._log)
         self._last = (version, new_folders, writer)
         return True

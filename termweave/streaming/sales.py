@@ -88,17 +88,14 @@ def add_daily_revenue(current: DataFrame, batch_daily: DataFrame) -> DataFrame:
 def start_daily_revenue_merge(lines: DataFrame, products: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
     """Merge each arrival batch's daily revenue into ``table`` by date, adding to days already stored.
 
-    Each batch is aggregated on its own (no streaming state); the batch id is the version
+    Each batch is aggregated on its own (no streaming state), once; the batch id is the version
     it commits, so rerunning or restarting never adds a batch twice.
     """
 
-    def merge(batch: DataFrame, batch_id: int, stream_id: str) -> None:
-        batch_daily = sales.grouped_revenue(
-            sales.sales_product_join(batch.where(F.col("date").isNotNull()), products, repeated=True), "date", "ventes"
-        )
+    def merge(batch_daily: DataFrame, batch_id: int, stream_id: str) -> None:
         table.apply(batch_id, batch_daily, lambda current: add_daily_revenue(current, batch_daily), stream_id)
 
-    return run_each_batch(lines, merge, checkpoint, "append")
+    return run_each_batch(lines, merge, checkpoint, "append", lambda batch: daily_revenue_stream(batch, products))
 
 
 def final_daily_revenue(lines: DataFrame, products: DataFrame, open_days: int = OPEN_DAYS) -> DataFrame:

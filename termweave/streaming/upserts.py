@@ -21,18 +21,20 @@ def run_each_batch(
     apply: Callable[[DataFrame, int, str], None],
     checkpoint: str,
     output_mode: str = "append",
+    reduced: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with ``apply(batch, batch_id, stream_id)`` per micro-batch; processes what has arrived, then stops.
 
     The micro-batch is read more than once (to find the buckets it touches, then to merge),
     so it is kept in memory for the duration of ``apply``. It is read in full first: after a stop
     between storing a batch and recording it, ``apply`` skips the repeated batch, but Spark
-    still has to save the state that belongs to it.
+    still has to save the state that belongs to it. Where ``apply`` needs only sums of a batch,
+    ``reduced`` makes them: they are worked out once and kept in place of the batch.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
-        batch.persist()
+        stream_id = batch.sparkSession.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+        batch = (reduced(batch) if reduced else batch).persist()
         try:
             batch.count()
             apply(batch, batch_id, stream_id)
