@@ -95,7 +95,11 @@ def read_csv_text(
 
 
 def read_json_arrays(
-    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, mode: str = "FAILFAST"
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType,
+    mode: str = "FAILFAST",
+    encoding: str | None = None,
 ) -> DataFrame:
     """JSON files each holding one array of objects, one row per element, under ``schema``.
 
@@ -103,8 +107,15 @@ def read_json_arrays(
     that is not valid JSON fails the read instead of yielding all-null rows (``mode`` takes
     Spark's other parse modes). Each file is parsed whole by one task, as a JSON array cannot
     be split.
+
+    To keep every digit of ``1.10``, Spark goes back to the file for each number that it reads
+    as text. Where such numbers are whole, name the ``encoding`` of the files: each is then read
+    once. Fractions would be written anew (``1.1``), and a byte order mark is refused.
     """
-    return spark.read.schema(schema).option("multiLine", True).option("mode", mode).json(paths)
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", mode)
+    if encoding:
+        reader = reader.option("encoding", encoding)
+    return reader.json(paths)
 
 
 def write_csv_text(df: DataFrame, path: str, replace: bool = False) -> None:
