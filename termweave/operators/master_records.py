@@ -21,11 +21,12 @@ FIELDS = ("id", "title", "date", "journal")
 def keyed_records(records: DataFrame) -> DataFrame:
     """``records`` with ``id_key`` and ``title_key``, null where the record links nothing by it.
 
-    Ids are compared without leading zeros; titles without regard to case and spacing.
+    Ids are compared without leading zeros; titles without regard to case and spacing. A dated title
+    is kept as its digest, as the search for linked records moves these keys many times.
     """
     id_key = F.when(evenly_spaced("id") != "", F.nullif(F.regexp_replace("id", "^0+", ""), F.lit("")))
-    dated_title = F.concat(F.lit("title "), normalize_date("date"), F.lit(" "), comparable("title"))
-    return records.select(*FIELDS, F.concat(F.lit("id "), id_key).alias("id_key"), dated_title.alias("title_key"))
+    dated_title = F.concat(normalize_date("date"), F.lit(" "), comparable("title"))
+    return records.select(*FIELDS, F.concat(F.lit("id "), id_key).alias("id_key"), F.base64(F.unhex(F.md5(dated_title))).alias("title_key"))
 
 
 def publication_of_key(records: DataFrame) -> DataFrame:
@@ -40,29 +41,16 @@ def master_records(records: DataFrame) -> DataFrame:
     """``id, title, date, journal, n_records``: one row per publication.
 
     Each field holds the value that most of the publication's records give, the smallest of
-    equally frequent ones; null and blank values have no say. Values are counted before they are
-    compared, so a publication with very many records is added up by several tasks.
+    equally frequent ones; null and blank values have no say. Each task counts the values of its
+    records before they are shuffled, so only a publication's distinct values meet in one task.
     """
     keyed = stored(keyed_records(records), "keyed_records")
     key = F.coalesce("id_key", "title_key")
-    linked = keyed.where(key.isNotNull()).groupBy(key.alias("key"), *FIELDS).agg(F.count("*").alias("n"))
-    linked = linked.join(publication_of_key(keyed), "key", "left").withColumn("publication", F.coalesce("publication", "key"))
-    votes = F.array(
-        F.struct(F.lit("records").alias("field"), F.lit("").alias("value")),
-        *(F.struct(F.lit(c).alias("field"), F.when(evenly_spaced(c) != "", F.col(c)).alias("value")) for c in FIELDS),
-    )
-    counted = (
-        linked.select("publication", "n", F.inline(votes))
-        .where("value IS NOT NULL")
-        .groupBy("publication", "field", "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    first = F.struct((-F.col("n")).alias("rank"), "value")
-    merged = counted.groupBy("publication").agg(
-        *(F.min(F.when(F.col("field") == c, first))["value"].alias(c) for c in FIELDS),
-        F.sum(F.when(F.col("field") == "records", F.col("n"))).alias("n_records"),
-    )
-    alone = keyed.where(key.isNull()).select(
-        *(F.when(evenly_spaced(c) != "", F.col(c)).alias(c) for c in FIELDS), F.lit(1).cast("long").alias("n_records")
+    values = [F.when(evenly_spaced(c) != "", F.col(c)).alias(c) for c in FIELDS]
+    linked = keyed.where(key.isNotNull()).select(key.alias("key"), *values)
+    linked = linked.join(publication_of_key(keyed), "key", "left")
+    merged = linked.groupBy(F.coalesce("publication", "key").alias("publication")).agg(
+        *(F.mode(c, True).alias(c) for c in FIELDS), F.count("*").alias("n_records")
     )
+    alone = keyed.where(key.isNull()).select(*values, F.lit(1).cast("long").alias("n_records"))
     return merged.drop("publication").unionByName(alone)

@@ -65,6 +65,14 @@ def test_records_are_joined_over_ids_and_dated_titles(spark):
     assert master_records.master_records(spark.createDataFrame([], RECORDS)).isEmpty()
 
 
+def test_long_titles_do_not_make_long_keys(spark):
+    title = "A very long title " * 50
+    rows = [(None, title, "2020-01-02", None), (None, title.upper(), "01/02/2020", "J"), (None, title, "2020-01-03", None)]
+    keyed = master_records.keyed_records(spark.createDataFrame(rows, "id string, title string, date string, journal string"))
+    first, same, other = (row.title_key for row in keyed.collect())
+    assert first == same != other and len(first) < 30
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_master_records_equal_grouping_by_hand(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
