@@ -1,6 +1,7 @@
 """The graph's JSON form: one object ``{"drug": ..., "mentions": [...]}`` per graph row.
 
-Null fields are written as JSON ``null`` and never omitted, so a reader sees every key.
+Null fields are written as JSON ``null`` and never omitted, so a reader sees every key. Files are
+compressed with gzip: all mentions of a term are one line, which one task has to read.
 Parsing always uses the declared graph schema: an empty input still yields both columns.
 """
 
@@ -36,7 +37,7 @@ def write_graph_json(graph: DataFrame, path: str, replace: bool = False) -> None
     (
         graph.select("drug", "mentions")
         .write.mode("overwrite" if replace else "errorifexists")
-        .option("ignoreNullFields", "false")
+        .options(ignoreNullFields="false", compression="gzip")
         .json(path)
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections import Counter
 
@@ -165,6 +166,17 @@ def test_graph_round_trips(spark, edges, tmp_path):
     assert graph_json.read_graph_json(spark, out).count() == g.count()
 
 
+def test_written_graph_is_compressed_json_lines(spark, tmp_path):
+    edges = spark.range(5000).selectExpr("'a' drug", "'Journal' journal", "string(null) date", "'pubmed' type", "concat('Title ', id) title")
+    graph_json.write_graph_json(graph.mention_graph(edges), str(tmp_path / "g"))
+    (part,) = (tmp_path / "g").glob("part-*")
+    (line,) = gzip.decompress(part.read_bytes()).splitlines()
+    assert part.stat().st_size < len(line) / 4
+    row = json.loads(line)
+    assert row["drug"] == "a" and len(row["mentions"]) == 5000
+    assert row["mentions"][0] == {"journal": "Journal", "date": None, "type": "pubmed", "title": "Title 0"}
+
+
 def test_graph_from_empty_input_keeps_both_columns(spark):
     empty = spark.createDataFrame([], "json string")
     assert graph_json.graph_from_json(empty).columns == ["drug", "mentions"]
